@@ -41,6 +41,8 @@ before the broadcast hint is used.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -131,8 +133,12 @@ def _ints(batch: pa.RecordBatch, name: str) -> list:
     return col.to_numpy(zero_copy_only=False).tolist()
 
 
-def fold_partitions(batches):
-    """Fold sorted (stock rows, then sales) groups into ledger rows."""
+def fold_partitions(batches, one_per_seq: bool = True):
+    """Fold sorted (stock rows, then sales) groups into ledger rows.
+
+    With ``one_per_seq`` a sale repeating the previous sale's ``seq`` is a
+    landing retry of the same record and is skipped.
+    """
     last_key = None
     n_stock = 0
     stock = threshold = 0
@@ -165,7 +171,7 @@ def fold_partitions(batches):
                     stock_id = sid[i]
                 continue
             s = seq[i]
-            if s == last_seq:
+            if one_per_seq and s == last_seq:
                 continue
             last_seq = s
             take.append(i)
@@ -278,7 +284,7 @@ def apply_transfer(entering: int, threshold: int, total: int, uppers, exits) ->
     return entering - total
 
 
-def summarize_partitions(batches):
+def summarize_partitions(batches, one_per_seq: bool = True):
     """Per sorted (shop, product, chunk) group of a hot key: its transfer summary."""
     last_key = None
     key = None
@@ -309,7 +315,7 @@ def summarize_partitions(batches):
                 qs = []
                 thr = th[i]
                 last_seq = None
-            if seq[i] == last_seq:
+            if one_per_seq and seq[i] == last_seq:
                 continue
             last_seq = seq[i]
             qs.append(qty[i])
@@ -406,19 +412,27 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
-def _fold(sale_rows: DataFrame, stock_rows: DataFrame) -> DataFrame:
+def _order() -> list:
+    """Group, stock rows before sales, then arrival order (ties by record time, then id)."""
+    return ["shop_id", "product_id", "chunk", "kind", "seq",
+            F.asc_nulls_last("ts_us"), F.asc_nulls_last("id")]
+
+
+def _fold(sale_rows: DataFrame, stock_rows: DataFrame, one_per_seq: bool) -> DataFrame:
     rows = _as_fold_input(stock_rows, 0).unionByName(_as_fold_input(sale_rows, 1))
     return (rows.repartition("shop_id", "product_id", "chunk")
-            .sortWithinPartitions("shop_id", "product_id", "chunk", "kind", "seq")
-            .mapInArrow(fold_partitions, FOLD_OUTPUT))
+            .sortWithinPartitions(*_order())
+            .mapInArrow(functools.partial(fold_partitions, one_per_seq=one_per_seq), FOLD_OUTPUT))
 
 
 def apply_sales(sales: DataFrame, stock: DataFrame, threshold: Column | None = None,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                chunk_rows: int = DEFAULT_CHUNK_ROWS, one_per_seq: bool = True) -> DataFrame:
     """Apply every sale record to its stock row; one output row per record.
 
-    ``sales`` needs seq, ts, id, shop_id, product_id, quantity; rows sharing a
-    ``seq`` are one record.  ``stock`` needs id, shop_id, product_id, in_stock
+    ``sales`` needs seq, ts, id, shop_id, product_id, quantity.  Sales apply in
+    increasing ``seq``, ties by ``ts`` then ``id``.  With ``one_per_seq`` (the
+    landed topics) rows sharing a ``seq`` are one record written more than
+    once; without it every row is a record of its own.  ``stock`` needs id, shop_id, product_id, in_stock
     and delivery_threshold.  ``threshold`` optionally replaces the threshold by
     an expression over the stock columns (for what-if replays).
 
@@ -446,9 +460,10 @@ def apply_sales(sales: DataFrame, stock: DataFrame, threshold: Column | None = N
 
     if hot_rows == 0:
         folded = _fold(sale_rows.withColumn("chunk", F.lit(0).cast("long")),
-                       stock_rows.withColumn("chunk", F.lit(0).cast("long")))
+                       stock_rows.withColumn("chunk", F.lit(0).cast("long")), one_per_seq)
     else:
-        folded = _fold_with_hot_keys(sale_rows, stock_rows, hot.drop("chunks"), hot_rows, chunk_count)
+        folded = _fold_with_hot_keys(sale_rows, stock_rows, hot.drop("chunks"), hot_rows, chunk_count,
+                                     one_per_seq)
 
     return folded.select(
         "seq", F.timestamp_micros("ts_us").alias("ts"), "transaction_id", "shop_id",
@@ -456,7 +471,7 @@ def apply_sales(sales: DataFrame, stock: DataFrame, threshold: Column | None = N
         "status", "match_count", "stock_before", "stock_after", "reorder_quantity")
 
 
-def _fold_with_hot_keys(sale_rows, stock_rows, hot, hot_rows, chunk_count):
+def _fold_with_hot_keys(sale_rows, stock_rows, hot, hot_rows, chunk_count, one_per_seq):
     hot_b = _maybe_broadcast(hot, hot_rows)
     chunk = F.coalesce(F.floor((F.col("seq") - F.col("lo")) / F.col("width")), F.lit(0)).cast("long")
     sales_c = sale_rows.join(hot_b, _KEYS, "left").withColumn("chunk", chunk).drop("lo", "width")
@@ -471,8 +486,8 @@ def _fold_with_hot_keys(sale_rows, stock_rows, hot, hot_rows, chunk_count):
     hot_sales = sales_c.join(hot_stock_b, _KEYS, "inner")
     summaries = (_as_fold_input(hot_sales, 1)
                  .repartition("shop_id", "product_id", "chunk")
-                 .sortWithinPartitions("shop_id", "product_id", "chunk", "seq")
-                 .mapInArrow(summarize_partitions, _SUMMARY))
+                 .sortWithinPartitions(*_order())
+                 .mapInArrow(functools.partial(summarize_partitions, one_per_seq=one_per_seq), _SUMMARY))
 
     # Phase 2: compose each hot key's chunk summaries in order.
     enters = (summaries.join(hot_stock_b, _KEYS, "inner")
@@ -488,12 +503,12 @@ def _fold_with_hot_keys(sale_rows, stock_rows, hot, hot_rows, chunk_count):
                       .join(enters_b, _KEYS + ["chunk"], "left"))
     cold_stock_rows = (stock_rows.join(hot_b.select(*_KEYS), _KEYS, "left_anti")
                        .withColumn("chunk", F.lit(0).cast("long")))
-    return _fold(sales_c, cold_stock_rows.unionByName(hot_stock_rows, allowMissingColumns=True))
+    return _fold(sales_c, cold_stock_rows.unionByName(hot_stock_rows, allowMissingColumns=True), one_per_seq)
 
 
 def replenishment_ledger(sales: DataFrame, stock: DataFrame, threshold: Column | None = None,
-                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                         chunk_rows: int = DEFAULT_CHUNK_ROWS, one_per_seq: bool = True) -> DataFrame:
     """One ledger row per applied sale (see :func:`apply_sales`)."""
-    applied = apply_sales(sales, stock, threshold, chunk_rows).where(F.col("status") == APPLIED)
+    applied = apply_sales(sales, stock, threshold, chunk_rows, one_per_seq).where(F.col("status") == APPLIED)
     return applied.select("seq", "ts", "transaction_id", "shop_id", "product_id", "quantity",
                           "stock_before", "stock_after", "reorder_quantity")
