@@ -186,3 +186,26 @@ def stock_rows_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Per stock row: duplicate key, negative, below threshold, overflow risk, usable."""
     from shelfstream.operators.validation import stock_rows_validation as check
     return check(read_stock(spark, folder))
+
+
+def reorder_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """For each reorder: the key's previous reorder, sales strictly between, seconds since it.
+
+    Positions within a key and the previous reorder come from running
+    aggregates over seq buckets, so a key with a large share of the sales is
+    never ordered by a single task.
+    """
+    from shelfstream.functions.timecols import whole_seconds_between
+    from shelfstream.operators.scans import prefix_aggregate
+
+    led = ledger(spark, folder).select("seq", "ts", "shop_id", "product_id", "reorder_quantity")
+    numbered = prefix_aggregate(led.withColumn("one", F.lit(1)), _KEYS, "seq", "one", "n")
+    reorders = numbered.where(F.col("reorder_quantity").isNotNull()).drop("one", "reorder_quantity")
+    with_prev = prefix_aggregate(reorders, _KEYS, "seq", "seq", "prev_seq", how="max", inclusive=False)
+    prev = reorders.select(*_KEYS, F.col("seq").alias("prev_seq"), F.col("n").alias("prev_n"),
+                           F.col("ts").alias("prev_ts"))
+    joined = with_prev.join(prev, [*_KEYS, "prev_seq"], "left")
+    return joined.select(
+        "seq", "shop_id", "product_id", "prev_seq",
+        (F.col("n") - F.col("prev_n") - 1).cast("long").alias("sales_between"),
+        whole_seconds_between(F.col("ts"), F.col("prev_ts")).alias("gap_seconds"))

@@ -149,3 +149,16 @@ SELECT stock_id AS id, count(r1) AS reorders, coalesce(sum(r1), 0)::BIGINT AS un
        count(*) FILTER (WHERE quantity > b2) AS alt_oversells
 FROM ledger GROUP BY stock_id
 """
+
+REORDER_INTERVALS_SQL = _BASE + """
+, r AS (
+  SELECT seq, ts, shop_id, product_id, n,
+         lag(seq) OVER (PARTITION BY shop_id, product_id ORDER BY seq) AS prev_seq,
+         lag(n) OVER (PARTITION BY shop_id, product_id ORDER BY seq) AS prev_n,
+         lag(ts) OVER (PARTITION BY shop_id, product_id ORDER BY seq) AS prev_ts
+  FROM ledger WHERE reorder_quantity IS NOT NULL
+)
+SELECT seq, shop_id, product_id, prev_seq, (n - prev_n - 1)::BIGINT AS sales_between,
+       CAST(trunc((epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0) AS BIGINT) AS gap_seconds
+FROM r
+"""

@@ -114,3 +114,27 @@ def documents_word_count_changelog(spark: SparkSession, folder: str, table: str
                .select("doc_id", F.explode(tokens("text")).alias("word"))
                .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n")))
     return wc.changelog(per_doc, "doc_id").select("doc_id", "word", "count")
+
+
+def seq_slices(lines: DataFrame, slices: int) -> list[tuple[int, int]]:
+    """Split the seq range of ``lines`` into ``slices`` contiguous [lo, hi] ranges."""
+    b = lines.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if b["lo"] is None:
+        return []
+    lo, hi = int(b["lo"]), int(b["hi"])
+    step = max(1, -(-(hi - lo + 1) // slices))
+    return [(a, min(a + step - 1, hi)) for a in range(lo, hi + 1, step)]
+
+
+def word_count_upsert(spark: SparkSession, folder: str, table_dir: str | None = None,
+                      slices: int = 4) -> DataFrame:
+    """Land the text topic in seq-range slices, merging each slice's counts into a stored table."""
+    from shelfstream.operators.upsert import current_counts, merge_slice
+    from shelfstream.session import scratch_path
+
+    table_dir = table_dir or scratch_path(spark, "word-count-table")
+    lines = read_text_lines(spark, folder)
+    for lo, hi in seq_slices(lines, slices):
+        part = lines.where((F.col("seq") >= lo) & (F.col("seq") <= hi))
+        merge_slice(spark, table_dir, part, f"seq:{lo}-{hi}")
+    return current_counts(spark, table_dir)

@@ -71,3 +71,5 @@ WITH ranked AS (
 )
 SELECT key, word, count FROM ranked WHERE rn = 1 AND NOT (word IS NULL AND count IS NULL)
 """
+
+WORD_COUNT_UPSERT_SQL = _TOKENS + "SELECT word, count(*) AS count, max(seq) AS last_seq FROM toks GROUP BY word"

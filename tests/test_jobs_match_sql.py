@@ -20,6 +20,8 @@ CASES = {
     "stale_low_stock": (inventory.stale_low_stock, inventory_sql.STALE_LOW_STOCK_SQL),
     "stock_rows_validation": (inventory.stock_rows_validation, inventory_sql.STOCK_ROWS_VALIDATION_SQL),
     "what_if": (inventory.what_if_threshold_replay, inventory_sql.WHAT_IF_THRESHOLD_REPLAY_SQL),
+    "reorder_intervals": (inventory.reorder_intervals, inventory_sql.REORDER_INTERVALS_SQL),
+    "word_count_upsert": (text.word_count_upsert, text_sql.WORD_COUNT_UPSERT_SQL),
     "batches": (delivery.delivery_batches_5min, delivery_sql.DELIVERY_BATCHES_5MIN_SQL),
     "batch_items": (delivery.delivery_batch_items, delivery_sql.DELIVERY_BATCH_ITEMS_SQL),
     "counters": (delivery.delivery_counters, delivery_sql.DELIVERY_COUNTERS_SQL),
