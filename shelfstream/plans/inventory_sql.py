@@ -162,3 +162,11 @@ SELECT seq, shop_id, product_id, prev_seq, (n - prev_n - 1)::BIGINT AS sales_bet
        CAST(trunc((epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0) AS BIGINT) AS gap_seconds
 FROM r
 """
+
+SALES_TO_TRUCK_BATCHES_SQL = _BASE + """
+, d AS (SELECT *, epoch_us(ts) - epoch_us(ts) % 300000000 AS w_us FROM ledger WHERE reorder_quantity IS NOT NULL)
+SELECT shop_id, make_timestamp(w_us) AS window_start,
+       """ + _UUID.format(h="md5(concat_ws('|', 'batch', shop_id, coalesce(CAST(w_us AS VARCHAR), chr(0))))") + """ AS batch_id,
+       list({'product_id': product_id, 'quantity': reorder_quantity::INTEGER} ORDER BY seq) AS items
+FROM d GROUP BY shop_id, w_us
+"""

@@ -1,7 +1,7 @@
 """Sinks: table outputs, the idempotent per-increment sink and the dispatch sink.
 
 A streaming increment may be retried after a failure.  Writing it into its
-own ``batch_id=N`` partition with dynamic partition overwrite replaces only
+own ``increment=N`` partition with dynamic partition overwrite replaces only
 what an earlier attempt of the same increment wrote, so a retry never leaves
 a second copy and never touches other increments.
 """
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 Dispatch = Callable[[DataFrame, int], None]
+# Partition column naming the streaming increment (micro-batch id) a row came from.
+INCREMENT = "increment"
 
 
 def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -25,10 +27,10 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def write_increment(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one increment into ``path/batch_id=N``; a retried increment replaces only itself."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    """Write one increment into ``path/increment=N``; a retried increment replaces only itself."""
+    (df.withColumn(INCREMENT, F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").format(fmt).save(path))
+     .partitionBy(INCREMENT).format(fmt).save(path))
 
 
 class TableDispatch:
