@@ -209,3 +209,18 @@ def reorder_intervals(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "shop_id", "product_id", "prev_seq",
         (F.col("n") - F.col("prev_n") - 1).cast("long").alias("sales_between"),
         whole_seconds_between(F.col("ts"), F.col("prev_ts")).alias("gap_seconds"))
+
+
+def threshold_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock row with sales: the smallest threshold under which no sale oversells."""
+    from shelfstream.operators.whatif import threshold_search as search
+    return search(_sales(spark, folder), read_stock(spark, folder))
+
+
+def daily_demand_forecast(spark: SparkSession, folder: str, horizon: int = 7, lead_days: int = 2) -> DataFrame:
+    """Forecast daily units per stock row for the days after the history, with a suggested threshold."""
+    from shelfstream.operators import forecast as fc
+    from shelfstream.operators.records import one_per_seq
+    sales = one_per_seq(read_sales(spark, folder), "ts", "shop_id", "product_id", "quantity")
+    first_day, days = fc.history_span(sales)
+    return fc.forecast_thresholds(sales, read_stock(spark, folder), first_day, days, horizon, lead_days)
