@@ -7,8 +7,10 @@ ASCII-only, so accented and Cyrillic letters separate tokens; a leading run
 gives an empty first token, which is counted; trailing empty tokens are
 dropped; an empty line gives one empty token and a separator-only line none.
 
-Spark's ``split`` keeps trailing empty strings, so the separator runs are first
-collapsed to single spaces and trailing ones trimmed.
+Spark's ``split`` keeps trailing empty strings; :func:`tokens` collapses the
+separator runs to single spaces and trims trailing ones first, while
+:func:`with_tokens` (used by the jobs, one regular-expression pass) drops the
+trailing empty string after splitting.
 """
 
 from __future__ import annotations
@@ -26,8 +28,47 @@ def _col(c) -> Column:
 def tokens(line) -> Column:
     """ARRAY<STRING> of the tokens of ``line`` (null for a null line)."""
     line = _col(line)
-    spaced = F.rtrim(F.regexp_replace(F.lower(line), SEPARATOR_RUN, " "))
+    spaced = separated(line)
     return (F.when(line.isNull(), F.lit(None))
             .when(line == F.lit(""), F.array(F.lit("")))
             .when(spaced == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(spaced, " ")))
+
+
+def separated(line) -> Column:
+    """The lowercased line with every separator run replaced by one space, trailing ones cut."""
+    return F.rtrim(F.regexp_replace(F.lower(_col(line)), SEPARATOR_RUN, " "))
+
+
+def with_tokens(df, line: str, out: str = "tokens"):
+    """Add column ``out`` with the tokens of column ``line`` (same rule as :func:`tokens`).
+
+    One regular-expression pass per line: the lowercased line is split at
+    separator runs in its own projection; Spark keeps trailing empty strings,
+    which the next projection drops (a separator-only line ends up empty).
+    """
+    parts = F.col("_parts")
+    src = F.col(line)
+    only_separators = (F.size(parts) == 2) & (parts[0] == F.lit("")) & (parts[1] == F.lit(""))
+    arr = (F.when(src.isNull(), F.lit(None))
+           .when(src == F.lit(""), F.array(F.lit("")))
+           .when(only_separators, F.array().cast("array<string>"))
+           .when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1))
+           .otherwise(parts))
+    return (df.withColumn("_parts", F.split(F.lower(src), SEPARATOR_RUN))
+            .withColumn(out, arr).drop("_parts"))
+
+
+def explode_tokens(df, tokens_col: str = "tokens", *keep: str, with_pos: bool = False):
+    """One row per token of ``tokens_col`` (``word``, and ``pos`` if asked), plus ``keep`` columns.
+
+    Uses the *outer* generator and drops its null row: with a plain
+    ``explode`` the optimizer infers a ``size(tokens) > 0`` filter and pushes it
+    below earlier projections and repartitions, which would tokenize every
+    line a second time, in the scan's tasks.
+    """
+    if with_pos:
+        out = df.select(*keep, F.posexplode_outer(tokens_col).alias("pos", "word"))
+    else:
+        out = df.select(*keep, F.explode_outer(tokens_col).alias("word"))
+    return out.where(F.col("word").isNotNull())

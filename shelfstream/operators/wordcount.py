@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstream.functions.tokenize import tokens
+from shelfstream.functions.tokenize import explode_tokens, with_tokens
 from shelfstream.operators.records import one_per_seq
 from shelfstream.operators.scans import prefix_aggregate
 
@@ -23,14 +23,14 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
 
 def line_tokens(lines: DataFrame, *columns: str) -> DataFrame:
     """One row per token: seq, pos (0-based), word, plus ``columns``."""
-    return (distinct_lines(lines, *columns)
-            .select("seq", *columns, F.posexplode(tokens("value")).alias("pos", "word"))
-            .withColumn("pos", F.col("pos").cast("int")))
+    toks = explode_tokens(with_tokens(distinct_lines(lines, *columns), "value"), "tokens", "seq", *columns,
+                          with_pos=True)
+    return toks.withColumn("pos", F.col("pos").cast("int"))
 
 
 def token_rows(lines: DataFrame, *columns: str) -> DataFrame:
     """One row per token occurrence: word plus ``columns`` (no positions)."""
-    return distinct_lines(lines, *columns).select(*columns, F.explode(tokens("value")).alias("word"))
+    return explode_tokens(with_tokens(distinct_lines(lines, *columns), "value"), "tokens", *columns)
 
 
 def word_counts(tokens_df: DataFrame, *by: str) -> DataFrame:
@@ -50,7 +50,10 @@ def changelog(per_line_counts: DataFrame, order_col: str = "seq") -> DataFrame:
 
     ``per_line_counts`` holds one row per (line, word) with that line's
     occurrences in ``n``.  The running total is computed by seq buckets, so a
-    very frequent word is never scanned by one task.
+    very frequent word is never scanned by one task.  The per-line counts feed
+    three scans (bucket sizing, bucket totals, running totals), so they are
+    written once to the checkpoint folder, which also cuts their lineage.
     """
+    per_line_counts = per_line_counts.checkpoint()
     scanned = prefix_aggregate(per_line_counts, ["word"], order_col, "n", "count", how="sum")
     return scanned.select(order_col, "word", F.col("count").cast("long").alias("count"))

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators import replenishment as rp
 from shelfstream.sources.json_ingest import accepted_sales, parse_posts, rejected_bodies
-from shelfstream.sources.tables import read_posts, read_stock
+from shelfstream.sources.tables import read_posts, read_stock, spread
 
 
 def json_sale_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted posted bodies as typed sales keyed by id."""
-    return accepted_sales(parse_posts(read_posts(spark, folder)), "seq", "received_at")
+    return accepted_sales(parse_posts(spread(read_posts(spark, folder))), "seq", "received_at")
 
 
 def json_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected posted body with its reason."""
-    return rejected_bodies(parse_posts(read_posts(spark, folder)), "seq")
+    return rejected_bodies(parse_posts(spread(read_posts(spark, folder))), "seq")
 
 
 def posted_sales_replenishment(spark: SparkSession, folder: str) -> DataFrame:

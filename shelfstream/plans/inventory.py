@@ -196,12 +196,14 @@ def reorder_intervals(spark: SparkSession, folder: str) -> DataFrame:
     never ordered by a single task.
     """
     from shelfstream.functions.timecols import whole_seconds_between
-    from shelfstream.operators.scans import prefix_aggregate
+    from shelfstream.operators.scans import bucket_width, prefix_aggregate
 
-    led = ledger(spark, folder).select("seq", "ts", "shop_id", "product_id", "reorder_quantity")
-    numbered = prefix_aggregate(led.withColumn("one", F.lit(1)), _KEYS, "seq", "one", "n")
+    led = ledger(spark, folder).select("seq", "ts", "shop_id", "product_id", "reorder_quantity").checkpoint()
+    width = bucket_width(led, "seq")
+    numbered = prefix_aggregate(led.withColumn("one", F.lit(1)), _KEYS, "seq", "one", "n", width=width)
     reorders = numbered.where(F.col("reorder_quantity").isNotNull()).drop("one", "reorder_quantity")
-    with_prev = prefix_aggregate(reorders, _KEYS, "seq", "seq", "prev_seq", how="max", inclusive=False)
+    with_prev = prefix_aggregate(reorders, _KEYS, "seq", "seq", "prev_seq", how="max", inclusive=False,
+                                 width=width)
     prev = reorders.select(*_KEYS, F.col("seq").alias("prev_seq"), F.col("n").alias("prev_n"),
                            F.col("ts").alias("prev_ts"))
     joined = with_prev.join(prev, [*_KEYS, "prev_seq"], "left")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.timecols import utc_day, window_start
-from shelfstream.functions.tokenize import tokens
+from shelfstream.functions.tokenize import explode_tokens, with_tokens
 from shelfstream.operators import wordcount as wc
 from shelfstream.operators.records import one_per_seq
-from shelfstream.sources.tables import read_table, read_text_lines
+from shelfstream.sources.tables import read_table, read_text_lines, spread
 
 log = logging.getLogger(__name__)
 
@@ -80,11 +80,11 @@ def word_count_debug_tap(spark: SparkSession, folder: str, output: str | None =
     """
     lines = one_per_seq(read_text_lines(spark, folder), "value")
     seen_in = Observation("lines")
-    observed = lines.observe(seen_in, F.count(F.lit(1)).alias("lines_in"),
-                             F.count(F.when(F.col("value").isNull(), 1)).alias("null_lines"),
-                             F.coalesce(F.sum(F.size(tokens("value"))), F.lit(0)).alias("tokens"))
-    counts = wc.word_counts(observed.where(F.col("value").isNotNull())
-                            .select(F.explode(tokens("value")).alias("word")))
+    observed = with_tokens(lines, "value").observe(
+        seen_in, F.count(F.lit(1)).alias("lines_in"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("null_lines"),
+        F.coalesce(F.sum(F.size("tokens")), F.lit(0)).alias("tokens"))
+    counts = wc.word_counts(explode_tokens(observed.where(F.col("value").isNotNull())))
     seen_out = Observation("words")
     counts = counts.observe(seen_out, F.count(F.lit(1)).alias("words_out"))
     if output:
@@ -101,17 +101,15 @@ def word_count_debug_tap(spark: SparkSession, folder: str, output: str | None =
 
 def documents_word_count(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """Token counts over a documents table (doc_id, text); each document is one line."""
-    docs = read_table(spark, folder, table, "doc_id long, text string")
-    return (docs.where(F.col("text").isNotNull())
-            .select(F.explode(tokens("text")).alias("word"))
+    docs = spread(read_table(spark, folder, table, "doc_id long, text string"))
+    return (explode_tokens(with_tokens(docs.where(F.col("text").isNotNull()), "text"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
 def documents_word_count_changelog(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """Running word totals over documents in doc_id order, one row per (doc_id, word)."""
-    docs = read_table(spark, folder, table, "doc_id long, text string")
-    per_doc = (docs.where(F.col("text").isNotNull())
-               .select("doc_id", F.explode(tokens("text")).alias("word"))
+    docs = spread(read_table(spark, folder, table, "doc_id long, text string"))
+    per_doc = (explode_tokens(with_tokens(docs.where(F.col("text").isNotNull()), "text"), "tokens", "doc_id")
                .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n")))
     return wc.changelog(per_doc, "doc_id").select("doc_id", "word", "count")
 

@@ -19,7 +19,7 @@ all JVM-side expressions; nothing goes through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MALFORMED = "malformed"
@@ -28,90 +28,74 @@ MISSING_ID = "missing_id"
 BAD_NUMBER = "bad_number"
 OUT_OF_RANGE = "out_of_range"
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_NUMERIC_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
-def _kind(fv: Column) -> Column:
-    return F.schema_of_variant(fv)
-
-
-def _is_numeric(kind: Column) -> Column:
-    return kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
-
-
-def _integer_field(fv: Column, target: str):
-    """(value, problem) for an integer field: problem is null, 'bad' or 'range'."""
-    kind = _kind(fv)
-    absent = fv.isNull() | (kind == F.lit("VOID"))
-    as_decimal = F.try_variant_get(fv, "$", "decimal(38,18)")
-    text = F.try_variant_get(fv, "$", "string")
-    from_number = as_decimal.try_cast(target)
-    from_text = text.try_cast("decimal(38,0)").try_cast(target)
-    is_text = kind == F.lit("STRING")
-    int_text = is_text & text.rlike(_INT_TEXT)
-    value = (F.when(absent, F.lit(0).cast(target))
-             .when(_is_numeric(kind), from_number)
-             .when(int_text, from_text))
-    problem = (F.when(absent, F.lit(None))
-               .when(_is_numeric(kind), F.when(from_number.isNull(), F.lit("range")))
-               .when(int_text, F.when(from_text.isNull(), F.lit("range")))
-               .otherwise(F.lit("bad")))
-    return value, problem
-
-
-def _price_field(fv: Column):
-    kind = _kind(fv)
-    absent = fv.isNull() | (kind == F.lit("VOID"))
-    text = F.try_variant_get(fv, "$", "string")
-    dec_text = (kind == F.lit("STRING")) & text.rlike(_DECIMAL_TEXT)
-    from_number = F.try_variant_get(fv, "$", "double")
-    from_text = text.try_cast("double")
-    value = (F.when(absent, F.lit(0.0))
-             .when(_is_numeric(kind), from_number)
-             .when(dec_text, from_text))
-    problem = (F.when(absent, F.lit(None))
-               .when(_is_numeric(kind) & from_number.isNull(), F.lit("bad"))
-               .when(_is_numeric(kind), F.lit(None))
-               .when(dec_text & from_text.isNull(), F.lit("bad"))
-               .when(dec_text, F.lit(None))
-               .otherwise(F.lit("bad")))
-    return value, problem
+_INTEGER_KINDS = "'TINYINT', 'SMALLINT', 'INT', 'BIGINT'"
+_NUMERIC = "({k} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE') OR {k} LIKE 'DECIMAL(%')"
+# An optionally signed decimal integer; any decimal number (for price).
+_INT_TEXT = "^[+-]?[0-9]+$"
+_DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Integer fields and their types.
+_INT_FIELDS = {"shop": ("shopId", "BIGINT"), "product": ("productId", "BIGINT"), "quantity": ("quantity", "INT")}
+_PATHS = {"id": "id", **{n: p for n, (p, _) in _INT_FIELDS.items()}, "price": "price"}
+
+
+def _absent(n: str) -> str:
+    return f"({n}_v IS NULL OR {n}_k = 'VOID')"
+
+
+def _int_value(n: str, target: str) -> str:
+    text = f"try_variant_get({n}_v, '$', 'string')"
+    return (f"CASE WHEN {_absent(n)} THEN CAST(0 AS {target}) "
+            f"WHEN {_NUMERIC.format(k=n + '_k')} "
+            f"THEN try_cast(try_variant_get({n}_v, '$', 'decimal(38,18)') AS {target}) "
+            f"WHEN {n}_k = 'STRING' AND {text} RLIKE '{_INT_TEXT}' "
+            f"THEN try_cast(try_cast({text} AS DECIMAL(38,0)) AS {target}) END")
+
+
+def _int_problem(n: str) -> str:
+    int_text = f"({n}_k = 'STRING' AND try_variant_get({n}_v, '$', 'string') RLIKE '{_INT_TEXT}')"
+    return (f"CASE WHEN {_absent(n)} THEN NULL "
+            f"WHEN {_NUMERIC.format(k=n + '_k')} OR {int_text} THEN CASE WHEN {n}_n IS NULL THEN 'range' END "
+            f"ELSE 'bad' END")
+
+
+_PRICE_TEXT = f"(price_k = 'STRING' AND try_variant_get(price_v, '$', 'string') RLIKE '{_DECIMAL_TEXT}')"
+_PRICE_VALUE = (f"CASE WHEN {_absent('price')} THEN CAST(0 AS DOUBLE) "
+                f"WHEN {_NUMERIC.format(k='price_k')} THEN try_variant_get(price_v, '$', 'double') "
+                f"WHEN {_PRICE_TEXT} THEN try_cast(try_variant_get(price_v, '$', 'string') AS DOUBLE) END")
+_PRICE_PROBLEM = (f"CASE WHEN {_absent('price')} THEN NULL "
+                  f"WHEN {_NUMERIC.format(k='price_k')} OR {_PRICE_TEXT} "
+                  f"THEN CASE WHEN price_n IS NULL THEN 'bad' END ELSE 'bad' END")
+_ID = (f"CASE WHEN id_k IN ('STRING', {_INTEGER_KINDS}) THEN variant_get(id_v, '$', 'string') "
+       f"WHEN id_k LIKE 'DECIMAL(%,0)' THEN CAST(variant_get(id_v, '$', 'DECIMAL(38,0)') AS STRING) END")
 
 
 def parse_posts(posts: DataFrame, body: str = "body") -> DataFrame:
-    """Add id, shop_id, product_id, quantity, price and ``reason`` (null when accepted)."""
-    v = F.try_parse_json(F.col(body))
-    parsed = posts.withColumn("_v", v)
-    v = F.col("_v")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    idv = F.variant_get(v, "$.id", "variant")
-    id_kind = _kind(idv)
-    id_text = (F.when(id_kind == F.lit("STRING"), F.variant_get(idv, "$", "string"))
-               .when(id_kind.isin(*_INTEGER_TYPES), F.variant_get(idv, "$", "string"))
-               .when(id_kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.variant_get(idv, "$", "decimal(38,0)").cast("string")))
-    shop, shop_p = _integer_field(F.variant_get(v, "$.shopId", "variant"), "bigint")
-    prod, prod_p = _integer_field(F.variant_get(v, "$.productId", "variant"), "bigint")
-    qty, qty_p = _integer_field(F.variant_get(v, "$.quantity", "variant"), "int")
-    price, price_p = _price_field(F.variant_get(v, "$.price", "variant"))
-    problems = [shop_p, prod_p, qty_p, price_p]
-    any_bad = F.lit(False)
-    any_range = F.lit(False)
-    for p in problems:
-        any_bad = any_bad | F.coalesce(p == F.lit("bad"), F.lit(False))
-        any_range = any_range | F.coalesce(p == F.lit("range"), F.lit(False))
-    empty = F.col(body).isNull() | (F.trim(F.col(body)) == F.lit(""))
-    reason = (F.when(empty | v.isNull(), F.lit(MALFORMED))
-              .when(~is_object, F.lit(NOT_OBJECT))
-              .when(id_text.isNull(), F.lit(MISSING_ID))
-              .when(any_bad, F.lit(BAD_NUMBER))
-              .when(any_range, F.lit(OUT_OF_RANGE)))
-    return parsed.select(
-        *[c for c in posts.columns],
-        id_text.alias("id"), shop.alias("shop_id"), prod.alias("product_id"),
-        qty.alias("quantity"), price.alias("price"), reason.alias("reason"))
+    """Add id, shop_id, product_id, quantity, price and ``reason`` (null when accepted).
+
+    Built in named stages (parse, field variants, their kinds, values,
+    problems, reason) so that each variant is parsed and inspected once per row.
+    The result leaves through a one-row generator: a later filter on
+    ``reason`` then stays above it instead of being pushed down and inlining
+    the whole parse into the filter condition.
+    """
+    keep = [f"`{c}`" for c in posts.columns]
+    problems = [f"{n}_p" for n in [*_INT_FIELDS, "price"]]
+    reason = (f"CASE WHEN `{body}` IS NULL OR trim(`{body}`) = '' OR _v IS NULL THEN '{MALFORMED}' "
+              f"WHEN NOT coalesce(_kind LIKE 'OBJECT%', false) THEN '{NOT_OBJECT}' "
+              f"WHEN _id IS NULL THEN '{MISSING_ID}' "
+              f"WHEN array_contains(array({', '.join(problems)}), 'bad') THEN '{BAD_NUMBER}' "
+              f"WHEN array_contains(array({', '.join(problems)}), 'range') THEN '{OUT_OF_RANGE}' END")
+    return (posts
+            .selectExpr("*", f"try_parse_json(`{body}`) AS _v")
+            .selectExpr("*", "schema_of_variant(_v) AS _kind",
+                        *[f"variant_get(_v, '$.{p}', 'variant') AS {n}_v" for n, p in _PATHS.items()])
+            .selectExpr("*", *[f"schema_of_variant({n}_v) AS {n}_k" for n in _PATHS])
+            .selectExpr("*", f"{_ID} AS _id", f"{_PRICE_VALUE} AS price_n",
+                        *[f"{_int_value(n, t)} AS {n}_n" for n, (_, t) in _INT_FIELDS.items()])
+            .selectExpr("*", f"{_PRICE_PROBLEM} AS price_p", *[f"{_int_problem(n)} AS {n}_p" for n in _INT_FIELDS])
+            .selectExpr(*keep, "inline(array(named_struct('id', _id, 'shop_id', shop_n, "
+                        "'product_id', product_n, 'quantity', quantity_n, 'price', price_n, "
+                        f"'reason', {reason})))"))
 
 
 def accepted_sales(parsed: DataFrame, *keep: str) -> DataFrame:

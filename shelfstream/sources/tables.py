@@ -48,3 +48,17 @@ def read_word_count_log(spark: SparkSession, folder: str) -> DataFrame:
 def read_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw posted sale bodies: seq, received_at, body."""
     return read_table(spark, folder, "txn_posts", schemas.POSTED_BODIES)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Heavy per-row work (tokenizing, JSON parsing) runs in the scan's tasks; a
+    small table stored as one Parquet row group would otherwise be handled by
+    a single core.  Large inputs already have many splits and are returned
+    unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream import schemas
-from shelfstream.functions.tokenize import tokens
+from shelfstream.functions.tokenize import explode_tokens, with_tokens
 from shelfstream.sources.sinks import write_increment
 from shelfstream.streaming.common import one_per_seq, read_topic, run_available, use_rocksdb_state
 
 
 def word_count_updates(lines: DataFrame) -> DataFrame:
     """Streaming running count per word (update mode emits only changed words)."""
-    toks = lines.where(F.col("value").isNotNull()).select(F.explode(tokens("value")).alias("word"))
+    toks = explode_tokens(with_tokens(lines.where(F.col("value").isNotNull()), "value"))
     return toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -25,3 +25,10 @@ CASES = [
 def test_tokens(spark, line, expected):
     row = spark.createDataFrame([(line,)], "v string").select(tokens("v").alias("t")).first()
     assert (list(row.t) if row.t is not None else None) == expected
+
+
+@pytest.mark.parametrize("line,expected", CASES)
+def test_with_tokens_agrees(spark, line, expected):
+    from shelfstream.functions.tokenize import with_tokens
+    row = with_tokens(spark.createDataFrame([(line,)], "v string"), "v").first()
+    assert (list(row.tokens) if row.tokens is not None else None) == expected
