@@ -19,13 +19,20 @@ DEFAULT_BUCKET_ROWS = 200_000
 
 
 def bucket_width(df: DataFrame, order_col: str, target_rows: int = DEFAULT_BUCKET_ROWS) -> int:
-    """Width of ``order_col`` ranges holding about ``target_rows`` rows each (one small job)."""
+    """Width of ``order_col`` ranges holding about ``target_rows`` rows each (one small job).
+
+    Buckets grow as the square root of the row count beyond that, so both the
+    rows inside one bucket and the number of buckets (the rows of the offset
+    scan) stay near sqrt(n): about a million each for a trillion rows.
+    """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return 1
+    n = int(stats["n"])
+    target_rows = max(target_rows, math.isqrt(n))
     span = int(stats["hi"]) - int(stats["lo"]) + 1
-    buckets = max(1, math.ceil(int(stats["n"]) / target_rows))
+    buckets = max(1, math.ceil(n / target_rows))
     return max(1, math.ceil(span / buckets))
 
 
