@@ -58,8 +58,12 @@ def hot_key_report(spark: SparkSession, folder: str, min_share: float = 0.01) ->
 
 
 def late_sale_report(spark: SparkSession, folder: str, allowed_seconds: int = 60) -> DataFrame:
-    """Records whose ts lies more than ``allowed_seconds`` before a ts seen at a smaller seq."""
-    s = one_per_seq(read_sales(spark, folder), "ts").withColumn("ts_us", F.unix_micros("ts"))
+    """Records whose ts lies more than ``allowed_seconds`` before a ts seen at a smaller seq.
+
+    The de-duplicated (seq, ts) pairs feed the bucket sizing and both branches
+    of the prefix scan, so they are written once to the checkpoint folder.
+    """
+    s = one_per_seq(read_sales(spark, folder), "ts").withColumn("ts_us", F.unix_micros("ts")).checkpoint()
     scanned = prefix_aggregate(s, [], "seq", "ts_us", "max_prior_us", how="max", inclusive=False)
     late = scanned.where(F.col("max_prior_us") - F.col("ts_us") > F.lit(allowed_seconds * 1_000_000))
     return late.select("seq", "ts", F.timestamp_micros("max_prior_us").alias("max_prior_ts"),
