@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfstream.operators import replenishment as rp
 from shelfstream.sources.json_ingest import accepted_sales, parse_posts, rejected_bodies

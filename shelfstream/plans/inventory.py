@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.ids import uuid_from
-from shelfstream.functions.timecols import utc_day
+from shelfstream.functions.timecols import utc_day, whole_seconds_between
+from shelfstream.operators import forecast as fc
 from shelfstream.operators import replenishment as rp
+from shelfstream.operators import validation
+from shelfstream.operators import whatif
+from shelfstream.operators.records import one_per_seq
+from shelfstream.operators.scans import bucket_width, prefix_aggregate
 from shelfstream.operators.validation import stock_key_counts
 from shelfstream.sources.tables import read_sales, read_stock
 
@@ -178,14 +183,12 @@ def what_if_threshold_replay(spark: SparkSession, folder: str, factor: float = 1
 
 def duplicate_stock_keys(spark: SparkSession, folder: str) -> DataFrame:
     """(shop, product) pairs with more than one stock row, and their ids."""
-    from shelfstream.operators.validation import duplicate_stock_keys as dups
-    return dups(read_stock(spark, folder))
+    return validation.duplicate_stock_keys(read_stock(spark, folder))
 
 
 def stock_rows_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Per stock row: duplicate key, negative, below threshold, overflow risk, usable."""
-    from shelfstream.operators.validation import stock_rows_validation as check
-    return check(read_stock(spark, folder))
+    return validation.stock_rows_validation(read_stock(spark, folder))
 
 
 def reorder_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,9 +198,6 @@ def reorder_intervals(spark: SparkSession, folder: str) -> DataFrame:
     aggregates over seq buckets, so a key with a large share of the sales is
     never ordered by a single task.
     """
-    from shelfstream.functions.timecols import whole_seconds_between
-    from shelfstream.operators.scans import bucket_width, prefix_aggregate
-
     led = ledger(spark, folder).select("seq", "ts", "shop_id", "product_id", "reorder_quantity").checkpoint()
     width = bucket_width(led, "seq")
     numbered = prefix_aggregate(led.withColumn("one", F.lit(1)), _KEYS, "seq", "one", "n", width=width)
@@ -215,14 +215,11 @@ def reorder_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_search(spark: SparkSession, folder: str) -> DataFrame:
     """Per stock row with sales: the smallest threshold under which no sale oversells."""
-    from shelfstream.operators.whatif import threshold_search as search
-    return search(_sales(spark, folder), read_stock(spark, folder))
+    return whatif.threshold_search(_sales(spark, folder), read_stock(spark, folder))
 
 
 def daily_demand_forecast(spark: SparkSession, folder: str, horizon: int = 7, lead_days: int = 2) -> DataFrame:
     """Forecast daily units per stock row for the days after the history, with a suggested threshold."""
-    from shelfstream.operators import forecast as fc
-    from shelfstream.operators.records import one_per_seq
     sales = one_per_seq(read_sales(spark, folder), "ts", "shop_id", "product_id", "quantity")
     first_day, days = fc.history_span(sales)
     return fc.forecast_thresholds(sales, read_stock(spark, folder), first_day, days, horizon, lead_days)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,11 @@ from shelfstream.functions.timecols import utc_day, window_start
 from shelfstream.functions.tokenize import explode_tokens, with_tokens
 from shelfstream.operators import wordcount as wc
 from shelfstream.operators.records import one_per_seq
+from shelfstream.operators.upsert import current_counts, merge_slice
+from shelfstream.session import scratch_path
+from shelfstream.sources.sinks import log_sample
 from shelfstream.sources.tables import read_table, read_text_lines, spread
 
-log = logging.getLogger(__name__)
-
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every token over every text line."""
@@ -75,8 +74,9 @@ def word_count_debug_tap(spark: SparkSession, folder: str, output: str | None =
                          sample: int = 5) -> DataFrame:
     """Run word count while observing lines in, null lines, tokens and words out.
 
-    The counts are written to ``output`` (when given) unchanged; the observed
-    figures come back as one row.  A bounded sample of lines and records is logged.
+    The counts are written to ``output`` (a new path, when given) unchanged;
+    the observed figures come back as one row.  A bounded sample of input lines
+    and output records is logged.
     """
     lines = one_per_seq(read_text_lines(spark, folder), "value")
     seen_in = Observation("lines")
@@ -88,11 +88,11 @@ def word_count_debug_tap(spark: SparkSession, folder: str, output: str | None =
     seen_out = Observation("words")
     counts = counts.observe(seen_out, F.count(F.lit(1)).alias("words_out"))
     if output:
-        counts.write.mode("overwrite").parquet(output)
+        counts.write.mode("errorifexists").parquet(output)
     else:
         counts.write.format("noop").mode("overwrite").save()
-    for row in lines.limit(sample).collect():
-        log.info("line in: %s", row)
+    log_sample(lines, "line in", sample)
+    log_sample(spark.read.parquet(output) if output else counts, "record out", sample)
     m_in, m_out = seen_in.get, seen_out.get
     return spark.createDataFrame(
         [(int(m_in["lines_in"]), int(m_in["null_lines"]), int(m_in["tokens"]), int(m_out["words_out"]))],
@@ -127,9 +127,6 @@ def seq_slices(lines: DataFrame, slices: int) -> list[tuple[int, int]]:
 def word_count_upsert(spark: SparkSession, folder: str, table_dir: str | None = None,
                       slices: int = 4) -> DataFrame:
     """Land the text topic in seq-range slices, merging each slice's counts into a stored table."""
-    from shelfstream.operators.upsert import current_counts, merge_slice
-    from shelfstream.session import scratch_path
-
     table_dir = table_dir or scratch_path(spark, "word-count-table")
     lines = read_text_lines(spark, folder)
     for lo, hi in seq_slices(lines, slices):

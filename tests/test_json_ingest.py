@@ -39,3 +39,16 @@ def test_bodies(spark):
         assert r.reason == reason, (seq, r.reason, reason)
         if values is not None:
             assert (r.id, r.shop_id, r.product_id, r.quantity, r.price) == values, seq
+
+
+def test_every_body_accepted_or_rejected(spark, data_root):
+    import os
+
+    from shelfstream.plans import ingest
+    for sample in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, sample)
+        acc = {r.seq for r in ingest.json_sale_ingest(spark, folder).select("seq").collect()}
+        rej = {r.seq for r in ingest.json_ingest_rejects(spark, folder).select("seq").collect()}
+        everything = {r.seq for r in spark.read.parquet(os.path.join(folder, "txn_posts.parquet")).collect()}
+        assert not (acc & rej)
+        assert acc | rej == everything
