@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.functions.tokenize import explode_tokens, with_tokens
+from shelfstream.session import reliable_checkpoint
 from shelfstream.operators.records import one_per_seq
 from shelfstream.operators.scans import prefix_aggregate
 
@@ -54,6 +55,6 @@ def changelog(per_line_counts: DataFrame, order_col: str = "seq") -> DataFrame:
     three scans (bucket sizing, bucket totals, running totals), so they are
     written once to the checkpoint folder, which also cuts their lineage.
     """
-    per_line_counts = per_line_counts.checkpoint()
+    per_line_counts = reliable_checkpoint(per_line_counts)
     scanned = prefix_aggregate(per_line_counts, ["word"], order_col, "n", "count", how="sum")
     return scanned.select(order_col, "word", F.col("count").cast("long").alias("count"))

@@ -19,6 +19,7 @@ from shelfstream.operators import whatif
 from shelfstream.operators.records import one_per_seq
 from shelfstream.operators.scans import bucket_width, prefix_aggregate
 from shelfstream.operators.validation import stock_key_counts
+from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import read_sales, read_stock
 
 _KEYS = ["shop_id", "product_id"]
@@ -198,7 +199,7 @@ def reorder_intervals(spark: SparkSession, folder: str) -> DataFrame:
     aggregates over seq buckets, so a key with a large share of the sales is
     never ordered by a single task.
     """
-    led = ledger(spark, folder).select("seq", "ts", "shop_id", "product_id", "reorder_quantity").checkpoint()
+    led = reliable_checkpoint(ledger(spark, folder).select("seq", "ts", "shop_id", "product_id", "reorder_quantity"))
     width = bucket_width(led, "seq")
     numbered = prefix_aggregate(led.withColumn("one", F.lit(1)), _KEYS, "seq", "one", "n", width=width)
     reorders = numbered.where(F.col("reorder_quantity").isNotNull()).drop("one", "reorder_quantity")

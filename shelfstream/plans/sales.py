@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfstream.functions.timecols import utc_day, utc_week_start, whole_seconds_between
 from shelfstream.operators.records import one_per_seq
 from shelfstream.operators.scans import prefix_aggregate
+from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import read_sales
 
 
@@ -63,7 +64,7 @@ def late_sale_report(spark: SparkSession, folder: str, allowed_seconds: int = 60
     The de-duplicated (seq, ts) pairs feed the bucket sizing and both branches
     of the prefix scan, so they are written once to the checkpoint folder.
     """
-    s = one_per_seq(read_sales(spark, folder), "ts").withColumn("ts_us", F.unix_micros("ts")).checkpoint()
+    s = reliable_checkpoint(one_per_seq(read_sales(spark, folder), "ts").withColumn("ts_us", F.unix_micros("ts")))
     scanned = prefix_aggregate(s, [], "seq", "ts_us", "max_prior_us", how="max", inclusive=False)
     late = scanned.where(F.col("max_prior_us") - F.col("ts_us") > F.lit(allowed_seconds * 1_000_000))
     return late.select("seq", "ts", F.timestamp_micros("max_prior_us").alias("max_prior_ts"),

@@ -61,3 +61,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark)}/shelfstream/{name}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate result feeds several scans: it is computed
+    once, and a lost executor re-reads it instead of recomputing its lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

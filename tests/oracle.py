@@ -22,9 +22,14 @@ def duck(folder: str, sql: str):
     return cols, rel.fetchall()
 
 
-def norm(v):
+def norm(v, naive_is_local=False):
+    """Comparable form of a value; instants become UTC text.
+
+    Spark returns zone-less datetimes in the local zone of this process;
+    DuckDB's zone-less timestamps are UTC wall-clock times.
+    """
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
+        if v.tzinfo is not None or naive_is_local:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", v.isoformat())
     if isinstance(v, dt.date):
@@ -34,16 +39,16 @@ def norm(v):
     if isinstance(v, float):
         return ("f", None if math.isnan(v) else round(v, 6))
     if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
+        return tuple(norm(x, naive_is_local) for x in v.values())
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v.asDict().values())
+        return tuple(norm(x, naive_is_local) for x in v.asDict().values())
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, naive_is_local) for x in v)
     return v
 
 
 def spark_rows(df):
-    return [tuple(norm(x) for x in r) for r in df.collect()]
+    return [tuple(norm(x, naive_is_local=True) for x in r) for r in df.collect()]
 
 
 def assert_same(df, folder: str, sql: str):
