@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstream.functions.render import batch_document
@@ -59,3 +59,20 @@ def delivered_units_by_product_day(spark: SparkSession, folder: str) -> DataFram
 def delivery_record_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery record: valid, or the reason it goes to quarantine."""
     return delivery_record_checks(read_deliveries(spark, folder)).select("seq", "valid", "reason")
+
+
+def delivery_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop: its 5-minute batches, and the longest and mean record-time gap between consecutive ones.
+
+    Long gaps between truck batches mean a shop waits for deliveries; the
+    report helps choose a flush period.  The gap needs the previous batch of
+    the same shop, a window over that shop's batches (one row per window, so
+    bounded by the calendar, not by the number of deliveries).
+    """
+    starts = batching.window_batch_entries(_deliveries(spark, folder)).select("shop_id", "window_start")
+    prev = F.lag("window_start").over(Window.partitionBy("shop_id").orderBy("window_start"))
+    gaps = starts.withColumn("gap", F.unix_micros("window_start") - F.unix_micros(prev))
+    return gaps.groupBy("shop_id").agg(
+        F.count(F.lit(1)).alias("batches"),
+        (F.max("gap") / F.lit(1_000_000)).cast("long").alias("longest_gap_seconds"),
+        (F.avg("gap") / F.lit(1_000_000)).alias("mean_gap_seconds"))

@@ -62,3 +62,11 @@ SELECT seq,
             WHEN id = 'id' THEN 'default_id' END AS reason
 FROM d
 """
+
+DELIVERY_GAP_REPORT_SQL = _DELIVERIES + """
+, b AS (SELECT DISTINCT shop_id, w_us FROM d),
+g AS (SELECT shop_id, w_us - lag(w_us) OVER (PARTITION BY shop_id ORDER BY w_us) AS gap FROM b)
+SELECT shop_id, count(*) AS batches, (max(gap) // 1000000)::BIGINT AS longest_gap_seconds,
+       avg(gap) / 1000000 AS mean_gap_seconds
+FROM g GROUP BY shop_id
+"""

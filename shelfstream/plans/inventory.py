@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.ids import uuid_from
-from shelfstream.functions.timecols import utc_day, whole_seconds_between
+from shelfstream.functions.timecols import utc_day, utc_week_start, whole_seconds_between
 from shelfstream.operators import forecast as fc
 from shelfstream.operators import replenishment as rp
 from shelfstream.operators import validation
@@ -224,3 +224,18 @@ def daily_demand_forecast(spark: SparkSession, folder: str, horizon: int = 7, le
     sales = one_per_seq(read_sales(spark, folder), "ts", "shop_id", "product_id", "quantity")
     first_day, days = fc.history_span(sales)
     return fc.forecast_thresholds(sales, read_stock(spark, folder), first_day, days, horizon, lead_days)
+
+
+def stock_turnover_by_shop_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and Monday-started UTC week: units sold, mean stock after a sale, and their ratio.
+
+    A high turnover means a shop sells through its stock quickly; a low one
+    points at over-stocking.  Computed from the ledger with one partial
+    aggregation per (shop, week).
+    """
+    led = ledger(spark, folder)
+    per = led.groupBy("shop_id", utc_week_start("ts").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("quantity").cast("long").alias("units"),
+        F.avg("stock_after").alias("mean_stock"))
+    turnover = F.when(F.col("mean_stock") > 0, F.col("units") / F.col("mean_stock"))
+    return per.select("shop_id", "week_start", "sales", "units", "mean_stock", turnover.alias("turnover"))

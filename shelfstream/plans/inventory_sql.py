@@ -170,3 +170,10 @@ SELECT shop_id, make_timestamp(w_us) AS window_start,
        list({'product_id': product_id, 'quantity': reorder_quantity::INTEGER} ORDER BY seq) AS items
 FROM d GROUP BY shop_id, w_us
 """
+
+STOCK_TURNOVER_BY_SHOP_WEEK_SQL = _BASE + """
+SELECT shop_id, CAST(date_trunc('week', CAST(timezone('UTC', ts) AS DATE)) AS DATE) AS week_start,
+       count(*) AS sales, sum(quantity)::BIGINT AS units, avg(stock_after) AS mean_stock,
+       CASE WHEN avg(stock_after) > 0 THEN sum(quantity) / avg(stock_after) END AS turnover
+FROM ledger GROUP BY ALL
+"""

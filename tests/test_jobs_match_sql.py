@@ -21,6 +21,8 @@ CASES = {
     "stock_rows_validation": (inventory.stock_rows_validation, inventory_sql.STOCK_ROWS_VALIDATION_SQL),
     "what_if": (inventory.what_if_threshold_replay, inventory_sql.WHAT_IF_THRESHOLD_REPLAY_SQL),
     "reorder_intervals": (inventory.reorder_intervals, inventory_sql.REORDER_INTERVALS_SQL),
+    "turnover": (inventory.stock_turnover_by_shop_week, inventory_sql.STOCK_TURNOVER_BY_SHOP_WEEK_SQL),
+    "delivery_gaps": (delivery.delivery_gap_report, delivery_sql.DELIVERY_GAP_REPORT_SQL),
     "word_count_upsert": (text.word_count_upsert, text_sql.WORD_COUNT_UPSERT_SQL),
     "batches": (delivery.delivery_batches_5min, delivery_sql.DELIVERY_BATCHES_5MIN_SQL),
     "batch_items": (delivery.delivery_batch_items, delivery_sql.DELIVERY_BATCH_ITEMS_SQL),
