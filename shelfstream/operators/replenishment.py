@@ -473,8 +473,16 @@ def apply_sales(sales: DataFrame, stock: DataFrame, threshold: Column | None = N
 
 def _fold_with_hot_keys(sale_rows, stock_rows, hot, hot_rows, chunk_count, one_per_seq):
     hot_b = _maybe_broadcast(hot, hot_rows)
-    chunk = F.coalesce(F.floor((F.col("seq") - F.col("lo")) / F.col("width")), F.lit(0)).cast("long")
-    sales_c = sale_rows.join(hot_b, _KEYS, "left").withColumn("chunk", chunk).drop("lo", "width")
+    # Copies of one record can be a large share of a hot key's rows and would
+    # all fall into one chunk.  Hot keys' sales are de-duplicated on seq first:
+    # the aggregate collapses copies inside every map task before its shuffle.
+    hot_sales_rows = sale_rows.join(hot_b, _KEYS, "inner")
+    if one_per_seq:
+        hot_sales_rows = hot_sales_rows.dropDuplicates(["seq"])
+    chunk = F.floor((F.col("seq") - F.col("lo")) / F.col("width")).cast("long")
+    sales_c = (sale_rows.join(hot_b.select(*_KEYS), _KEYS, "left_anti")
+               .withColumn("chunk", F.lit(0).cast("long"))
+               .unionByName(hot_sales_rows.withColumn("chunk", chunk).drop("lo", "width")))
 
     # Phase 1: transfer summary of every chunk of a hot key whose stock row is unique.
     hot_stock = (stock_rows.join(hot_b.select(*_KEYS), _KEYS, "inner")
@@ -483,7 +491,8 @@ def _fold_with_hot_keys(sale_rows, stock_rows, hot, hot_rows, chunk_count, one_p
                       F.first("threshold").alias("threshold"))
                  .where(F.col("rows") == 1).drop("rows"))
     hot_stock_b = _maybe_broadcast(hot_stock, hot_rows)
-    hot_sales = sales_c.join(hot_stock_b, _KEYS, "inner")
+    hot_sales = (hot_sales_rows.withColumn("chunk", chunk).drop("lo", "width")
+                 .join(hot_stock_b, _KEYS, "inner"))
     summaries = (_as_fold_input(hot_sales, 1)
                  .repartition("shop_id", "product_id", "chunk")
                  .sortWithinPartitions(*_order())
@@ -497,7 +506,8 @@ def _fold_with_hot_keys(sale_rows, stock_rows, hot, hot_rows, chunk_count, one_p
     # Phase 3: fold every chunk from its entering stock.  Stock rows of a hot
     # key are copied into each of its chunks (unique keys get the entering
     # stock; ambiguous keys get every row so the fold can reject their sales).
-    hot_chunks = sales_c.join(hot_b.select(*_KEYS), _KEYS, "left_semi").select(*_KEYS, "chunk").distinct()
+    hot_chunks = (hot_sales_rows.select(*_KEYS, F.floor((F.col("seq") - F.col("lo")) / F.col("width"))
+                                        .cast("long").alias("chunk")).distinct())
     hot_stock_rows = (stock_rows.join(hot_b.select(*_KEYS), _KEYS, "inner")
                       .join(hot_chunks, _KEYS, "inner")
                       .join(enters_b, _KEYS + ["chunk"], "left"))

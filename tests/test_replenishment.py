@@ -105,3 +105,16 @@ def simulate(stock, threshold, qs):
 def test_chunk_transfer_matches_simulation(threshold, qs, entering):
     total, ups, exs = chunk_transfer(qs, threshold)
     assert apply_transfer(entering, threshold, total, ups, exs) == simulate(entering, threshold, qs)
+
+
+def test_hot_key_made_of_copies(spark):
+    """One record written hundreds of times, plus ordinary sales, with splitting forced."""
+    stock = [(1, 1, 1, 100, 30), (2, 2, 2, 50, 10)]
+    base = (7, T0, None, "copy", 1, 1, 25, 1.0)
+    sales = [base] * 400 + [(i, T0, None, f"t{i}", 1 + i % 2, 1 + i % 2, 9, 1.0) for i in range(8, 60)]
+    sdf = spark.createDataFrame(sales, SALE_SCHEMA)
+    kdf = spark.createDataFrame(stock, STOCK_SCHEMA)
+    got = {r.seq: (r.seq, r.transaction_id, r.shop_id, r.product_id, r.quantity,
+                   r.stock_before, r.stock_after, r.reorder_quantity)
+           for r in replenishment_ledger(sdf, kdf, chunk_rows=5).collect()}
+    assert got == loop_ledger(sales, stock)
