@@ -58,3 +58,10 @@ def test_job_matches_statement(spark, data_root, case, sample):
     job, sql = CASES[case]
     folder = os.path.join(data_root, sample)
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_split_hot_keys_match_statement(spark, data_root, sample):
+    """Force the hot-key split (many keys above chunk_rows) on the real tables."""
+    folder = os.path.join(data_root, sample)
+    assert_same(inventory.ledger(spark, folder, chunk_rows=20), folder, inventory_sql.LEDGER_SQL)
