@@ -1,4 +1,4 @@
-"""Word counting over text lines, with the original tokenizer.
+"""Word counting over text lines, with the Java-split tokenizer.
 
 Lines written twice under one ``seq`` are one record; repeated lines under
 other ``seq`` values count again; null lines are skipped.  Counting uses

@@ -37,7 +37,7 @@ def shop_batch_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_dispatch_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Each 5-minute batch rendered as the JSON document handed to the truck service."""
+    """Each 5-minute batch rendered as the JSON document handed to truck dispatch."""
     batches = delivery_batches_5min(spark, folder)
     return batches.select("shop_id", "window_start", "batch_id",
                           batch_document("batch_id", "shop_id", "items").alias("document"))

@@ -1,8 +1,7 @@
 """Fixed schemas of the records and of the landed topic tables.
 
-Record schemas follow the four record types of the stock and delivery
-services (Transaction, Delivery, DeliveryBatch, WordCountRecord) and the
-stock table.  Landed topics carry the arrival position ``seq``, the record time
+Record schemas of the four record types the jobs exchange (Transaction,
+Delivery, DeliveryBatch, WordCountRecord) and of the stock table.  Landed topics carry the arrival position ``seq``, the record time
 ``ts`` and the nullable record ``key`` in front of the record's fields.
 """
 

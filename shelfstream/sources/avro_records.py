@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 NAMESPACE = "shelfstream.records"
 
-# Record schemas: names, field names, types and defaults of the service records.
+# Record schemas: names, field names, types and defaults of the four record types.
 TRANSACTION = {
     "type": "record", "name": "Transaction", "namespace": NAMESPACE,
     "fields": [

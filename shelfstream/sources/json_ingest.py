@@ -4,7 +4,7 @@ A body is accepted when it is a JSON object whose ``id`` is a string (kept as
 is) or an integer (its decimal text).  Field names are case-sensitive and
 unknown fields are ignored.  ``shopId`` and ``productId`` must fit BIGINT,
 ``quantity`` INT and ``price`` DOUBLE.  A numeric field that is absent or null
-becomes 0 (the service binds to primitive fields).  A JSON number is taken,
+becomes 0 (the numeric fields are primitives).  A JSON number is taken,
 with fractions truncated toward zero for integer fields; a string holding an
 optionally signed decimal integer is taken as that number, and for ``price``
 any decimal number in a string is taken.

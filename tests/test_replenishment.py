@@ -15,7 +15,7 @@ T0 = dt.datetime(2026, 3, 2)
 
 
 def loop_ledger(sales, stock):
-    """Reference: one sale at a time, as the original service does."""
+    """A plain loop: one sale at a time, looking the stock row up each time."""
     by_key = {}
     for row in stock:
         by_key.setdefault((row[1], row[2]), []).append(row)
