@@ -9,8 +9,8 @@ dropped; an empty line gives one empty token and a separator-only line none.
 
 Spark's ``split`` keeps trailing empty strings; :func:`tokens` collapses the
 separator runs to single spaces and trims trailing ones first, while
-:func:`with_tokens` (used by the jobs, one regular-expression pass) drops the
-trailing empty string after splitting.
+:func:`with_tokens` (used by the jobs, one regular-expression pass) extracts
+the word runs and adds the leading empty token itself.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEPARATOR_RUN = r"[^A-Za-z0-9_]+"
+# A separator: any character other than an ASCII letter, an ASCII digit or underscore.
+SEPARATOR = "[^A-Za-z0-9_]"
+SEPARATOR_RUN = SEPARATOR + "+"
 
 
 def _col(c) -> Column:
@@ -40,23 +42,28 @@ def separated(line) -> Column:
     return F.rtrim(F.regexp_replace(F.lower(_col(line)), SEPARATOR_RUN, " "))
 
 
+WORD_RUN = "[a-z0-9_]+"
+
+
 def with_tokens(df, line: str, out: str = "tokens"):
     """Add column ``out`` with the tokens of column ``line`` (same rule as :func:`tokens`).
 
-    One regular-expression pass per line: the lowercased line is split at
-    separator runs in its own projection; Spark keeps trailing empty strings,
-    which the next projection drops (a separator-only line ends up empty).
+    One regular-expression pass per line: the word runs of the lowercased line
+    are extracted (which never yields trailing empty strings), and an empty
+    first token is put in front when the line starts with a separator and has
+    at least one word.  Lowercasing first matters: a few non-ASCII letters
+    (such as the Kelvin sign) lowercase to ASCII letters.
     """
-    parts = F.col("_parts")
     src = F.col(line)
-    only_separators = (F.size(parts) == 2) & (parts[0] == F.lit("")) & (parts[1] == F.lit(""))
+    words = F.col("_words")
     arr = (F.when(src.isNull(), F.lit(None))
            .when(src == F.lit(""), F.array(F.lit("")))
-           .when(only_separators, F.array().cast("array<string>"))
-           .when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1))
-           .otherwise(parts))
-    return (df.withColumn("_parts", F.split(F.lower(src), SEPARATOR_RUN))
-            .withColumn(out, arr).drop("_parts"))
+           .when(F.col("_lead") & (F.size(words) > 0), F.concat(F.array(F.lit("")), words))
+           .otherwise(words))
+    lead = F.lower(F.substring(src, 1, 1)).rlike("^" + SEPARATOR)
+    return (df.withColumn("_words", F.regexp_extract_all(F.lower(src), F.lit(WORD_RUN), F.lit(0)))
+            .withColumn("_lead", lead)
+            .withColumn(out, arr).drop("_words", "_lead"))
 
 
 def explode_tokens(df, tokens_col: str = "tokens", *keep: str, with_pos: bool = False):
