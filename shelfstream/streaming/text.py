@@ -18,7 +18,8 @@ def word_count_updates(lines: DataFrame) -> DataFrame:
 
 
 def run_word_count_stream(spark: SparkSession, landing: str, out_dir: str,
-                          files_per_trigger: int | None = 1, copy_window: int = 1_000_000) -> dict[str, str]:
+                          files_per_trigger: int | None = 1, copy_window: int = 1_000_000,
+        state_partitions: int | None = None) -> dict[str, str]:
     """Count words over the landed text topic; every increment appends the changed totals.
 
     The ``updates`` output is keyed by word and compactable: the latest row of
@@ -29,7 +30,7 @@ def run_word_count_stream(spark: SparkSession, landing: str, out_dir: str,
     lines = one_per_seq(read_topic(spark, landing, schemas.TEXT_TOPIC, files_per_trigger), copy_window)
     writer = (word_count_updates(lines).writeStream.outputMode("update")
               .foreachBatch(lambda df, b: write_increment(df, paths["updates"], b)))
-    run_available(writer, paths["checkpoint"])
+    run_available(writer, paths["checkpoint"], state_partitions=state_partitions)
     return paths
 
 
@@ -45,7 +46,8 @@ def word_counts_from_updates(spark: SparkSession, updates_path: str) -> DataFram
 
 
 def run_latest_view_stream(spark: SparkSession, landing: str, out_dir: str,
-                           files_per_trigger: int | None = 1) -> dict[str, str]:
+                           files_per_trigger: int | None = 1,
+        state_partitions: int | None = None) -> dict[str, str]:
     """Keep each key's latest record of the word-count topic; tombstones are kept as deletes."""
     use_rocksdb_state(spark)
     paths = {"checkpoint": f"{out_dir}/checkpoint", "updates": f"{out_dir}/updates"}
@@ -56,7 +58,7 @@ def run_latest_view_stream(spark: SparkSession, landing: str, out_dir: str,
                          (F.col("_v.word").isNull() & F.col("_v.count").isNull()).alias("deleted"))
     writer = view.writeStream.outputMode("update").foreachBatch(
         lambda df, b: write_increment(df, paths["updates"], b))
-    run_available(writer, paths["checkpoint"])
+    run_available(writer, paths["checkpoint"], state_partitions=state_partitions)
     return paths
 
 
