@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators import batching
 from shelfstream.operators import replenishment as rp
+from shelfstream.operators.validation import require_unique_stock_keys
 from shelfstream.plans.inventory import per_stock_row_totals, reorder_deliveries_from_ledger
 from shelfstream.session import scratch_path
 from shelfstream.sources.sinks import TableDispatch, write_new
@@ -26,12 +27,16 @@ from shelfstream.sources.tables import read_sales, read_stock
 
 def run(spark: SparkSession, sales: DataFrame, stock: DataFrame, out_dir: str,
         period_seconds: int = batching.FIVE_MINUTES, dispatch=None,
-        chunk_rows: int = rp.DEFAULT_CHUNK_ROWS) -> dict[str, str]:
+        chunk_rows: int = rp.DEFAULT_CHUNK_ROWS, strict: bool = False) -> dict[str, str]:
     """Run the job, writing each output under ``out_dir`` (which must be new).
 
     Returns the output paths by name.  ``dispatch(batches_df, 0)`` receives the
-    batches; by default they are stored under ``out_dir/dispatched``.
+    batches; by default they are stored under ``out_dir/dispatched``.  With
+    ``strict`` the job fails before any work when a (shop, product) has several
+    stock rows, naming them; otherwise their sales are quarantined as rejects.
     """
+    if strict:
+        require_unique_stock_keys(stock)
     paths = {name: f"{out_dir}/{name}" for name in
              ("fold", "rejects", "ledger", "stock_snapshot", "deliveries", "batches", "dispatched")}
     write_new(rp.apply_sales(sales, stock, chunk_rows=chunk_rows), paths["fold"])

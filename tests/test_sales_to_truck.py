@@ -39,3 +39,14 @@ def test_outputs_reconcile(spark, data_root):
     items = batches.select(F.explode("items").alias("i")).count()
     assert items == deliveries.count()
     assert spark.read.parquet(paths["dispatched"]).count() == batches.count()
+
+
+def test_strict_run_names_duplicate_keys(spark, data_root):
+    import pytest
+
+    from shelfstream.operators.validation import DuplicateStockKeys
+    stock = spark.createDataFrame([(1, 5, 6, 10, 2), (2, 5, 6, 11, 2), (3, 7, 8, 1, 1)],
+                                  "id long, shop_id long, product_id long, in_stock int, delivery_threshold int")
+    sales = read_sales(spark, os.path.join(data_root, "sf0.001"))
+    with pytest.raises(DuplicateStockKeys, match=r"\(5, 6\) ids \[1, 2\]"):
+        sales_to_truck.run(spark, sales, stock, scratch_path(spark, "strict-test"), strict=True)
