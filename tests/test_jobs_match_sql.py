@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import assert_same
-from shelfstream.plans import compaction, delivery, delivery_sql, inventory, inventory_sql
+from shelfstream.plans import compaction, delivery, delivery_sql, ingest, ingest_sql, inventory, inventory_sql
 from shelfstream.plans import sales, sales_sql, text, text_sql
 
 CASES = {
@@ -49,6 +49,9 @@ CASES = {
     "late_sales": (sales.late_sale_report, sales_sql.LATE_SALE_REPORT_SQL),
     "sliding_hour": (sales.sales_per_shop_sliding_hour, sales_sql.SALES_PER_SHOP_SLIDING_HOUR_SQL),
     "resent_audit": (sales.resent_sale_audit, sales_sql.RESENT_SALE_AUDIT_SQL),
+    "json_ingest": (ingest.json_sale_ingest, ingest_sql.JSON_SALE_INGEST_SQL),
+    "json_rejects": (ingest.json_ingest_rejects, ingest_sql.JSON_INGEST_REJECTS_SQL),
+    "posted_ledger": (ingest.posted_sales_replenishment, ingest_sql.POSTED_SALES_REPLENISHMENT_SQL),
 }
 
 
