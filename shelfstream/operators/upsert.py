@@ -30,9 +30,9 @@ def _log(spark: SparkSession, table_dir: str) -> list:
         raise
 
 
-def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+def current_counts(spark: SparkSession, table_dir: str, log: list | None = None) -> DataFrame:
     """The stored counts table (word, count, last_seq) after the latest merge."""
-    log = _log(spark, table_dir)
+    log = _log(spark, table_dir) if log is None else log
     if not log:
         return spark.createDataFrame([], COUNTS_SCHEMA)
     latest = max(log, key=lambda r: r.version)
@@ -51,7 +51,7 @@ def merge_slice(spark: SparkSession, table_dir: str, lines: DataFrame, slice_id:
     if any(r.slice_id == slice_id for r in log):
         return False
     version = max((r.version for r in log), default=0) + 1
-    old = current_counts(spark, table_dir).alias("o")
+    old = current_counts(spark, table_dir, log).alias("o")
     new = slice_counts(lines).alias("n")
     merged = old.join(new, F.col("o.word") == F.col("n.word"), "full_outer").select(
         F.coalesce(F.col("o.word"), F.col("n.word")).alias("word"),
