@@ -118,3 +118,16 @@ def test_hot_key_made_of_copies(spark):
                    r.stock_before, r.stock_after, r.reorder_quantity)
            for r in replenishment_ledger(sdf, kdf, chunk_rows=5).collect()}
     assert got == loop_ledger(sales, stock)
+
+
+def test_split_without_broadcast_hints(spark, monkeypatch):
+    """Above the broadcast bound the hot-key tables are joined without hints; results stay exact."""
+    from shelfstream.operators import replenishment as rp
+    monkeypatch.setattr(rp, "MAX_BROADCAST_ROWS", 0)
+    sales, stock = make_case(11)
+    sdf = spark.createDataFrame(sales, SALE_SCHEMA)
+    kdf = spark.createDataFrame(stock, STOCK_SCHEMA)
+    got = {r.seq: (r.seq, r.transaction_id, r.shop_id, r.product_id, r.quantity,
+                   r.stock_before, r.stock_after, r.reorder_quantity)
+           for r in replenishment_ledger(sdf, kdf, chunk_rows=9).collect()}
+    assert got == loop_ledger(sales, stock)
