@@ -109,15 +109,20 @@ def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_lookup_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales whose (shop, product) matches no stock row or several, with the reason."""
-    sales = _sales(spark, folder).dropDuplicates(["seq"])
+    """Sales whose (shop, product) matches no stock row or several, with the reason.
+
+    Copies of a record share its key, so the join and filter run first and
+    only the (few) rejected rows are de-duplicated on seq.
+    """
+    sales = _sales(spark, folder)
     counts = stock_key_counts(read_stock(spark, folder))
     joined = sales.join(counts, _KEYS, "left").withColumn("match_count", F.coalesce("rows", F.lit(0)).cast("long"))
     return (joined.where(F.col("match_count") != 1)
             .select("seq", "id", "shop_id", "product_id", "quantity",
                     F.when(F.col("match_count") == 0, F.lit(rp.NO_STOCK_ROW))
                     .otherwise(F.lit(rp.AMBIGUOUS_STOCK_ROW)).alias("reason"),
-                    "match_count"))
+                    "match_count")
+            .dropDuplicates(["seq"]))
 
 
 def oversell_events(spark: SparkSession, folder: str) -> DataFrame:
