@@ -28,3 +28,21 @@ def test_running_sum_and_max(spark):
         total[k] = total.get(k, 0) + v
         assert got[seq] == (total[k], best)
         best = v if best is None else max(best, v)
+
+
+def test_bucket_width_grows_with_square_root(spark):
+    from shelfstream.operators.scans import bucket_width
+    df = spark.range(0, 1_000_000, 1).withColumnRenamed("id", "seq")
+    # 1e6 rows with a 200k target: 5 buckets of 200k positions.
+    assert bucket_width(df, "seq", target_rows=200_000) == 200_000
+    # A tiny target is raised to sqrt(n) rows per bucket: 1000 buckets of 1000.
+    assert bucket_width(df, "seq", target_rows=10) == 1000
+
+
+def test_spread_only_small_scans(spark):
+    from shelfstream.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 100, 1, 1)
+    assert spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(0, 100, 1, cores * 2)
+    assert spread(many).rdd.getNumPartitions() == cores * 2
