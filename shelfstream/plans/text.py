@@ -11,6 +11,7 @@ from shelfstream.operators import wordcount as wc
 from shelfstream.operators.records import one_per_seq
 from shelfstream.operators.upsert import current_counts, merge_slice
 from shelfstream.session import scratch_path
+from shelfstream.sources.avro_records import WORD_COUNT, export_keyed
 from shelfstream.sources.sinks import log_sample
 from shelfstream.sources.tables import read_table, read_text_lines, spread
 
@@ -133,3 +134,9 @@ def word_count_upsert(spark: SparkSession, folder: str, table_dir: str | None =
         part = lines.where((F.col("seq") >= lo) & (F.col("seq") <= hi))
         merge_slice(spark, table_dir, part, f"seq:{lo}-{hi}")
     return current_counts(spark, table_dir)
+
+
+def publish_word_counts(spark: SparkSession, folder: str, out: str) -> str:
+    """Write the word counts as WordCountRecord values keyed by the word (Avro, a new path)."""
+    export_keyed(word_count(spark, folder), out, WORD_COUNT, "word")
+    return out

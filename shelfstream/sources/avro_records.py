@@ -84,3 +84,23 @@ def import_records(spark: SparkSession, path: str, record: dict) -> DataFrame:
     """Read Avro envelopes back as seq plus the record's snake_case columns."""
     df = spark.read.format(AVRO).option("avroSchema", json.dumps(envelope(record))).load(path)
     return df.select("seq", *[F.col(f"value.{avro}").alias(col) for col, avro in _FIELDS[record["name"]]])
+
+
+def keyed_envelope(record: dict) -> dict:
+    return {"type": "record", "name": record["name"] + "Keyed", "namespace": NAMESPACE,
+            "fields": [{"name": "key", "type": "string"}, {"name": "value", "type": record}]}
+
+
+def export_keyed(df: DataFrame, path: str, record: dict, key: str) -> None:
+    """Write records keyed by column ``key`` (as on a keyed, compactable topic) to a new path."""
+    fields = _FIELDS[record["name"]]
+    value = F.struct(*[F.col(col).alias(avro) for col, avro in fields])
+    (df.select(F.col(key).cast("string").alias("key"), value.alias("value"))
+     .write.mode("errorifexists").format(AVRO)
+     .option("avroSchema", json.dumps(keyed_envelope(record))).save(path))
+
+
+def import_keyed(spark: SparkSession, path: str, record: dict) -> DataFrame:
+    """Read keyed records back as key plus the record's snake_case columns."""
+    df = spark.read.format(AVRO).option("avroSchema", json.dumps(keyed_envelope(record))).load(path)
+    return df.select("key", *[F.col(f"value.{avro}").alias(col) for col, avro in _FIELDS[record["name"]]])

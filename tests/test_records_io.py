@@ -28,3 +28,12 @@ def test_null_required_field_fails(spark):
                                      "product_id long, quantity int, price double")
     with pytest.raises(Exception, match="AVRO_CANNOT_WRITE_NULL_FIELD|null"):
         av.export_records(df, scratch_path(spark, "avro-bad"), av.TRANSACTION)
+
+
+def test_word_counts_published_keyed_by_word(spark, data_root):
+    from shelfstream.plans import text
+    folder = os.path.join(data_root, "sf0.001")
+    path = text.publish_word_counts(spark, folder, scratch_path(spark, "wc-avro"))
+    back = av.import_keyed(spark, path, av.WORD_COUNT)
+    assert back.where("key <> word").count() == 0
+    assert sorted(back.select("word", "count").collect()) == sorted(text.word_count(spark, folder).collect())
