@@ -58,6 +58,6 @@ def components(links: DataFrame) -> DataFrame:
         if state.n == 0 or state == before:
             return merged
         before = state
-        above = merged.select(F.col("node").alias("root"), F.col("root").alias("above"))
+        above = merged.groupBy(F.col("node").alias("root")).agg(F.min(merged["root"]).alias("above"))
+        # A root's own links stay, as it is also a node, so that passing it loses no connection.
         links = merged.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
-        # The links between roots stay, as each is also a node of its own.
