@@ -3,6 +3,8 @@
 Severity grades are ordered: 0 clean, 1 toxic, 2 severe.  One set of word weights
 scores a text, and ordered thresholds turn the score into the probability of
 reaching each grade.  The sum of these probabilities is the expected severity.
+Features are the different words of a text and, for longer words, their first
+six bytes, which inflected and compound forms share.
 """
 
 from __future__ import annotations
@@ -24,25 +26,31 @@ SAMPLE, FEATURES = 20_000, 2_000
 MIN_CHI2 = 24.0
 
 
+def features_of(text: str | None) -> set[bytes]:
+    """The different words of a text and the stems (marked by ``*``) of those over six bytes."""
+    words = set(words_of(text))
+    return words | {word[:6] + b"*" for word in words if len(word) > 6}
+
+
 def sigmoid(x):
     return 0.5 * (1 + np.tanh(x / 2))
 
 
 @dataclass
 class SeverityModel:
-    """``weights`` by word; ``thresholds`` ascend, one for each grade above 0."""
+    """``weights`` by feature; ``thresholds`` ascend, one for each grade above 0."""
 
     weights: dict[bytes, float]
     thresholds: np.ndarray
 
     def reach(self, text: str | None) -> np.ndarray:
         """Probability of each grade above 0 or a higher one."""
-        score = sum(self.weights[w] for w in self.weights.keys() & set(words_of(text)))
+        score = sum(self.weights[w] for w in self.weights.keys() & features_of(text))
         return sigmoid(score - self.thresholds)
 
 
 def fit_grades(rows: list[np.ndarray], grades: np.ndarray, n_features: int,
-               steps: int = 400, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+               steps: int = 400, ridge: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that make the observed grades likely (Adam on the mean negative log-likelihood)."""
     top = int(grades.max())
     of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
@@ -87,12 +95,12 @@ def learn_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
 
-    def distinct_words(batches):
+    def read_features(batches):
         for batch in batches:
-            words = [sorted(set(words_of(t))) for t in batch.column(1).to_pylist()]
+            words = [sorted(features_of(t)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.binary()))], ["toxic", "words"])
 
-    read = reliable_checkpoint(texts.select("toxic", "text").mapInArrow(distinct_words, "toxic int, words array<binary>"))
+    read = reliable_checkpoint(texts.select("toxic", "text").mapInArrow(read_features, "toxic int, words array<binary>"))
     n = {r.toxic: r.n for r in read.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(n) < 2:
         return None
