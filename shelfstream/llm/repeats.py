@@ -5,7 +5,7 @@ in a document with a smaller id, or further up in the same one.  Sorting every
 suffix of a large corpus would move many times its size, so three steps leave
 only the suffixes that matter to be sorted:
 
-1. Every window of ``length`` bytes has an anchor, the 32 bytes in it with the
+1. Every window of ``length`` bytes has an anchor, the 48 bytes in it with the
    smallest hash.  Equal windows have equal anchors, so neighbouring windows with
    one anchor form a stretch, and only stretches that share their anchor can hold
    repeats.  Stretches that are equal throughout are settled by that alone.
@@ -32,7 +32,7 @@ from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import table_path
 
 #: Bytes of a repeated string, and of an anchor.
-LENGTH, ANCHOR = 100, 32
+LENGTH, ANCHOR = 100, 48
 #: Bytes of text that a task handles at a time, which bounds its memory to some 200 MB; a longer text is handled alone.
 CHUNK = 2_000_000
 BASE = 0x9E3779B97F4A7C15 | 5
@@ -126,8 +126,48 @@ def group_firsts(*keys) -> tuple[np.ndarray, np.ndarray]:
     return order, np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
 
 
+def merge_spans(doc, start, size):
+    """Join spans of one document that touch or overlap; the arrays come back in document order."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order].astype(np.int64)
+    end = start + size[order]
+    new = np.ones(len(doc), bool)
+    if len(doc):
+        # The farthest end so far within each document: documents are kept apart by an offset.
+        apart = np.cumsum(np.concatenate([[0], doc[1:] != doc[:-1]])) << 32
+        reach = np.maximum.accumulate(end + apart)
+        new[1:] = start[1:] + apart[1:] > reach[:-1]
+        heads = np.flatnonzero(new)
+        end = reach[np.append(heads[1:], len(doc)) - 1] - apart[heads]
+        return doc[heads], start[heads], end - start[heads]
+    return doc, start, end
+
+
+def place(start, size, kind):
+    """Start, size and kind of a stretch as one number, which halves what is shuffled beside the hashes."""
+    return start.astype(np.int64) << 33 | np.asarray(size, np.int64) << 2 | kind
+
+
+def placed(places):
+    return places >> 33, places >> 2 & 0x7FFFFFFF, places & 3
+
+
+def read_partition(batches, columns: int):
+    """All rows of a partition as arrays; empty ones if it has no batches."""
+    batches = list(batches)
+    table = pa.Table.from_batches(batches) if batches else None
+    return [table.column(i).to_numpy() if table else np.zeros(0, np.int64) for i in range(columns)]
+
+
+def write_spans(*parts) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.asarray(p, np.int64)) for p in parts], ["doc_id", "start", "size", "kind"][:len(parts)])
+
+
+ROW, SPAN = "key long, content long, doc_id long, place long", "doc_id long, start long, size long"
+
+
 def find_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """Stretches of every text as rows (key, content, doc_id, start, size, kind), repeats within a task merged."""
+    """Stretches of every text as rows (key, content, doc_id, place), repeats within a task merged."""
     def find(batches):
         for ids, _, codes, ends in read_chunks(batches):
             if len(codes) < length:
@@ -149,27 +189,28 @@ def find_stretches(docs: DataFrame, length: int) -> DataFrame:
             of = np.searchsorted(ends, start, "right")
             doc = np.array(ids, np.int64)[of]
             begin = start - np.concatenate([[0], ends])[of]
-            key = np.where(kind == RARE, seed, mix(doc.astype(np.uint64) + np.uint64(1)))
-            pick = np.concatenate([np.arange(len(start)), told])
-            key, kind = np.concatenate([key, seed[told]]), np.concatenate([kind, np.full(len(told), RARE, np.int8)])
-            # A row that tells has size 0: it stands for stretches that are listed already.
-            sizes = np.concatenate([size, np.zeros(len(told), np.int64)])
+            same = kind == SAME
+            gone = merge_spans(doc[same], begin[same], size[same])
+            # Stretches to be compared meet by their anchor, all others stay with their document.  A row that
+            # tells has size 0, as it stands for stretches that are listed already.
+            pick = np.concatenate([np.flatnonzero(~same), told])
+            sizes = np.concatenate([size[~same], np.zeros(len(told), np.int64)])
+            kinds = np.concatenate([kind[~same], np.full(len(told), RARE)])
+            key = np.where(kinds == RARE, seed[pick], mix(doc[pick].astype(np.uint64) + np.uint64(1)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(content[pick].view(np.int64)), pa.array(doc[pick]),
-                 pa.array(begin[pick].astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(kind)],
-                ["key", "content", "doc_id", "start", "size", "kind"])
+                [pa.array(np.concatenate(both)) for both in (
+                    (key.view(np.int64), mix(gone[0].astype(np.uint64) + np.uint64(1)).view(np.int64)),
+                    (content[pick].view(np.int64), np.zeros(len(gone[0]), np.int64)), (doc[pick], gone[0]),
+                    (place(begin[pick], sizes, kinds), place(*gone[1:], SAME)))], ["key", "content", "doc_id", "place"])
 
-    return docs.mapInArrow(find, "key long, content long, doc_id long, start int, size int, kind byte")
+    return docs.mapInArrow(find, ROW)
 
 
 def settle_stretches(found: DataFrame) -> DataFrame:
     """Stretches that share their anchor with another: (doc_id, start, size, kind), kind SAME or SORT."""
     def settle(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        key, content, doc, start, size, kind = (table.column(i).to_numpy() for i in range(6))
+        key, content, doc, places = read_partition(batches, 4)
+        start, size, kind = placed(places)
         rare = np.flatnonzero(kind == RARE)
         rare = rare[np.lexsort((start[rare], doc[rare]))]
         order, first = group_firsts(key[rare])
@@ -182,13 +223,14 @@ def settle_stretches(found: DataFrame) -> DataFrame:
             mixed[first[(content[rows] != content[head]) | (size[rows] != size[head])]] = True
             order, earliest = group_firsts(key[rows], content[rows], size[rows])
             later = order[earliest != np.arange(len(order))]
-            kind = kind.copy()
             kind[rows[mixed[first]]] = SORT
             kind[rows[later]] = SAME
-        kept = (kind != RARE) & (size > 0)
-        yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (doc, start, size, kind)], ["doc_id", "start", "size", "kind"])
+        sort, same = (kind == SORT) & (size > 0), (kind == SAME) & (size > 0)
+        yield write_spans(doc[sort], start[sort], size[sort], kind[sort])
+        gone = merge_spans(doc[same], start[same], size[same])
+        yield write_spans(*gone, np.full(len(gone[0]), SAME))
 
-    return found.repartition("key").mapInArrow(settle, "doc_id long, start int, size int, kind byte")
+    return found.repartition("key").mapInArrow(settle, SPAN + ", kind long")
 
 
 def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
@@ -204,40 +246,41 @@ def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length:
 def sort_suffixes(codes: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, length: int) -> np.ndarray:
     """The order of the suffixes at ``starts`` by their first ``length`` bytes, equal ones by position.
 
-    A bottom-up mergesort that merges all pairs of runs at once: each suffix finds
-    its rank in the other run by binary search.  The first eight bytes, compared
-    as one number, spare most comparisons of hashes.
+    Suffixes are grouped by their first 16 bytes, taken as two numbers.  A
+    bottom-up mergesort then orders all groups at once: each suffix finds its
+    rank in the neighbouring run of its group by binary search.
     """
-    head = np.zeros(len(starts), np.uint64)
-    for i in range(min(8, length)):
-        head = head << np.uint64(8) | codes[starts + i].astype(np.uint64)
-    order = np.lexsort((starts, head))
-    n, width, at = len(order), 1, np.arange(len(order))
+    heads = np.zeros((2, len(starts)), np.uint64)
+    for i in range(min(16, length)):
+        heads[i // 8] = heads[i // 8] << np.uint64(8) | codes[starts + i].astype(np.uint64)
+    order = np.lexsort((starts, heads[1], heads[0]))
+    new = np.ones(len(order) + 1, bool)
+    new[1:-1] = (heads[:, order[1:]] != heads[:, order[:-1]]).any(0)
+    bounds = np.flatnonzero(new)
+    sizes = np.diff(bounds)
+    tied = np.flatnonzero(np.repeat(sizes > 1, sizes))
+    begin, end = np.repeat(bounds[:-1], sizes)[tied], np.repeat(bounds[1:], sizes)[tied]
 
     def before(a, b):
-        """Whether suffix number a comes before b."""
-        less = head[a] < head[b]
-        tied = np.flatnonzero(head[a] == head[b])
-        if len(tied):
-            x, y = starts[a[tied]], starts[b[tied]]
-            shared = common_extension(hashes, x, y, length)
-            whole = shared == length
-            shared[whole] = 0
-            less[tied] = np.where(whole, x < y, codes[x + shared] < codes[y + shared])
-        return less
-
-    while width < n:
-        run = at // width
-        other = np.minimum((run ^ 1) * width, n)
-        low, high = other.copy(), np.minimum(other + width, n)
-        open_ = np.flatnonzero(low < high)
-        while len(open_):
-            middle = (low[open_] + high[open_]) // 2
-            first = before(order[middle], order[open_])
-            low[open_[first]], high[open_[~first]] = middle[first] + 1, middle[~first]
-            open_ = open_[low[open_] < high[open_]]
-        merged = np.empty_like(order)
-        merged[(run & ~1) * width + at - run * width + low - other] = order
+        """Whether the suffix at a comes before the one at b."""
+        shared = common_extension(hashes, a, b, length)
+        whole = shared == length
+        shared[whole] = 0
+        return np.where(whole, a < b, codes[a + shared] < codes[b + shared])
+
+    width = 1
+    while width < sizes.max(initial=0):
+        run = (tied - begin) // width
+        other = np.minimum(begin + (run ^ 1) * width, end)
+        low, high = other.copy(), np.minimum(other + width, end)
+        searching = np.flatnonzero(low < high)
+        while len(searching):
+            middle = (low[searching] + high[searching]) // 2
+            first = before(starts[order[middle]], starts[order[tied[searching]]])
+            low[searching[first]], high[searching[~first]] = middle[first] + 1, middle[~first]
+            searching = searching[low[searching] < high[searching]]
+        merged = order.copy()
+        merged[begin + (run & ~1) * width + (tied - begin - run * width) + low - other] = order[tied]
         order, width = merged, 2 * width
     return order
 
@@ -245,7 +288,7 @@ def sort_suffixes(codes: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, l
 def sort_windows(texts: DataFrame, length: int) -> DataFrame:
     """From (doc_id, text, runs) with runs to sort: each kind of window's earliest place in a task, and repeats of it.
 
-    Rows are (key, check, doc_id, start, size); size 0 marks the earliest places.
+    Rows are (key, content, doc_id, place) as from :func:`find_stretches`, of kind RARE or SAME.
     """
     def find(batches):
         for ids, runs, codes, ends in read_chunks(batches):
@@ -259,48 +302,36 @@ def sort_windows(texts: DataFrame, length: int) -> DataFrame:
             starts = np.unique(starts)
             hashes = PrefixHashes(codes)
             starts = starts[sort_suffixes(codes, hashes, starts, length)]
-            size = np.full(len(starts) - 1, length)
-            linked = common_extension(hashes, starts[1:], starts[:-1], length) == length
-            linked[linked] = equal_bytes(codes, starts[1:][linked], starts[:-1][linked], size[linked])
-            repeat = np.concatenate([[False], linked])
+            repeat = np.zeros(len(starts), bool)
+            repeat[1:] = hashes.of(starts[1:], length) == hashes.of(starts[:-1], length)
+            later = np.flatnonzero(repeat)
+            repeat[later] = equal_bytes(codes, starts[later], starts[later - 1], np.full(len(later), length))
             of = np.searchsorted(ends, starts, "right")
-            second = PrefixHashes(codes, BASE ^ 0xFF0)
+            doc, start = np.array(ids, np.int64)[of], starts - begins[of]
+            gone = merge_spans(doc[repeat], start[repeat], np.full(repeat.sum(), length))
+            doc, start, starts = doc[~repeat], start[~repeat], starts[~repeat]
+            key, content = (mix(h.of(starts, length)).view(np.int64) for h in (hashes, PrefixHashes(codes, BASE ^ 0xFF0)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mix(hashes.of(starts, length)).view(np.int64)), pa.array(mix(second.of(starts, length)).view(np.int64)),
-                 pa.array(np.array(ids, np.int64)[of]), pa.array((starts - begins[of]).astype(np.int32)),
-                 pa.array(np.where(repeat, length, 0).astype(np.int32))], ["key", "check", "doc_id", "start", "size"])
+                [pa.array(np.concatenate(both)) for both in (
+                    (key, mix(gone[0].astype(np.uint64)).view(np.int64)), (content, np.zeros(len(gone[0]), np.int64)),
+                    (doc, gone[0]), (place(start, 0, RARE), place(*gone[1:], SAME)))], ["key", "content", "doc_id", "place"])
 
-    return texts.mapInArrow(find, "key long, check long, doc_id long, start int, size int")
+    return texts.mapInArrow(find, ROW)
 
 
 def settle_windows(windows: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, size) of windows that stand earlier in any document."""
+    """(doc_id, start, size) of what stands earlier in any document."""
     def settle(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        key, check, doc, start, size = (pa.Table.from_batches(batches).column(i).to_numpy() for i in range(5))
-        order = np.lexsort((start, doc))
-        grouped, first = group_firsts(key[order], check[order])
-        later = order[grouped[first != np.arange(len(order))]]
-        repeat = size > 0
-        repeat[later] = True
-        doc, start = doc[repeat], start[repeat]
-        # Neighbouring windows of a document become one span.
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order].astype(np.int64)
-        new = np.ones(len(doc), bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + length)
-        heads = np.flatnonzero(new)
-        last = np.append(heads[1:], len(doc)) - 1 if len(doc) else heads
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[heads]), pa.array(start[heads].astype(np.int32)),
-             pa.array((start[last] + length - start[heads]).astype(np.int32))], ["doc_id", "start", "size"])
-
-    # Repeats found within a task stay with their document; the rest meet by content.
-    meet = F.when(F.col("size") > 0, F.xxhash64("doc_id")).otherwise(F.col("key"))
-    return (windows.withColumn("key", meet).repartition("key")
-            .mapInArrow(settle, "doc_id long, start int, size int"))
+        key, content, doc, places = read_partition(batches, 4)
+        start, size, kind = placed(places)
+        rare = np.flatnonzero(kind == RARE)
+        rare = rare[np.lexsort((start[rare], doc[rare]))]
+        order, first = group_firsts(key[rare], content[rare])
+        later = rare[order[first != np.arange(len(order))]]
+        size[later], kind[later] = length, SAME
+        yield write_spans(*merge_spans(*(x[kind == SAME] for x in (doc, start, size))))
+
+    return windows.repartition("key").mapInArrow(settle, SPAN)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
