@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfstream.operators import wordcount as wc
 
 COUNTS_SCHEMA = "word string, count bigint, last_seq bigint"
-LOG_SCHEMA = "slice_id string, version bigint, path string"
+LOG_SCHEMA = "slice_id string, version bigint, path string, last_seq bigint"
 
 
 def _log(spark: SparkSession, table_dir: str) -> list:
@@ -30,6 +30,11 @@ def _log(spark: SparkSession, table_dir: str) -> list:
         raise
 
 
+def merged_up_to(spark: SparkSession, table_dir: str) -> int:
+    """The highest ``seq`` whose line the table counts; below every ``seq`` when nothing was merged."""
+    return max((r.last_seq for r in _log(spark, table_dir) if r.last_seq is not None), default=-2**63)
+
+
 def current_counts(spark: SparkSession, table_dir: str, log: list | None = None) -> DataFrame:
     """The stored counts table (word, count, last_seq) after the latest merge."""
     log = _log(spark, table_dir) if log is None else log
@@ -45,8 +50,12 @@ def slice_counts(lines: DataFrame) -> DataFrame:
     return toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.max("seq").alias("last_seq"))
 
 
-def merge_slice(spark: SparkSession, table_dir: str, lines: DataFrame, slice_id: str) -> bool:
-    """Add one slice's counts into the table; returns False when the slice was merged before."""
+def merge_slice(spark: SparkSession, table_dir: str, lines: DataFrame, slice_id: str,
+                last_seq: int | None = None) -> bool:
+    """Add one slice's counts into the table; returns False when the slice was merged before.
+
+    ``last_seq`` is the end of the slice's seq range, for :func:`merged_up_to`.
+    """
     log = _log(spark, table_dir)
     if any(r.slice_id == slice_id for r in log):
         return False
@@ -59,6 +68,6 @@ def merge_slice(spark: SparkSession, table_dir: str, lines: DataFrame, slice_id:
         F.greatest(F.col("o.last_seq"), F.col("n.last_seq")).alias("last_seq"))
     path = f"{table_dir}/versions/v{version:08d}-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame([(slice_id, version, path)], LOG_SCHEMA)
+    entry = spark.createDataFrame([(slice_id, version, path, last_seq)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{table_dir}/log")
     return True

@@ -31,8 +31,8 @@ OUT_OF_RANGE = "out_of_range"
 _INTEGER_KINDS = "'TINYINT', 'SMALLINT', 'INT', 'BIGINT'"
 _NUMERIC = "({k} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE') OR {k} LIKE 'DECIMAL(%')"
 # An optionally signed decimal integer; any decimal number (for price).
-_INT_TEXT = "^[+-]?[0-9]+$"
-_DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_INT_TEXT = r"^[+-]?[0-9]+\\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 # Integer fields and their types.
 _INT_FIELDS = {"shop": ("shopId", "BIGINT"), "product": ("productId", "BIGINT"), "quantity": ("quantity", "INT")}
 _PATHS = {"id": "id", **{n: p for n, (p, _) in _INT_FIELDS.items()}, "price": "price"}
@@ -64,7 +64,7 @@ _PRICE_VALUE = (f"CASE WHEN {_absent('price')} THEN CAST(0 AS DOUBLE) "
                 f"WHEN {_PRICE_TEXT} THEN try_cast(try_variant_get(price_v, '$', 'string') AS DOUBLE) END")
 _PRICE_PROBLEM = (f"CASE WHEN {_absent('price')} THEN NULL "
                   f"WHEN {_NUMERIC.format(k='price_k')} OR {_PRICE_TEXT} "
-                  f"THEN CASE WHEN price_n IS NULL THEN 'bad' END ELSE 'bad' END")
+                  f"THEN CASE WHEN price_n IS NULL OR abs(price_n) = double('Infinity') OR isnan(price_n) THEN 'bad' END ELSE 'bad' END")
 _ID = (f"CASE WHEN id_k IN ('STRING', {_INTEGER_KINDS}) THEN variant_get(id_v, '$', 'string') "
        f"WHEN id_k LIKE 'DECIMAL(%,0)' THEN CAST(variant_get(id_v, '$', 'DECIMAL(38,0)') AS STRING) END")
 
@@ -86,7 +86,10 @@ def parse_posts(posts: DataFrame, body: str = "body") -> DataFrame:
               f"WHEN array_contains(array({', '.join(problems)}), 'bad') THEN '{BAD_NUMBER}' "
               f"WHEN array_contains(array({', '.join(problems)}), 'range') THEN '{OUT_OF_RANGE}' END")
     return (posts
-            .selectExpr("*", f"try_parse_json(`{body}`) AS _v")
+            .selectExpr("*", f"try_parse_json(concat('[', `{body}`, ',\"', md5(`{body}`), '\"]')) AS _whole")
+            # The parser stops after one value.  Inside an array that a digest closes, anything after it shows.
+            .selectExpr("*", f"CASE WHEN try_variant_get(_whole, '$[1]', 'string') = md5(`{body}`) "
+                        "AND variant_get(_whole, '$[2]', 'variant') IS NULL THEN variant_get(_whole, '$[0]', 'variant') END AS _v")
             .selectExpr("*", "schema_of_variant(_v) AS _kind",
                         *[f"variant_get(_v, '$.{p}', 'variant') AS {n}_v" for n, p in _PATHS.items()])
             .selectExpr("*", *[f"schema_of_variant({n}_v) AS {n}_k" for n in _PATHS])

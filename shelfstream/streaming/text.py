@@ -18,7 +18,7 @@ def word_count_updates(lines: DataFrame) -> DataFrame:
 
 
 def run_word_count_stream(spark: SparkSession, landing: str, out_dir: str,
-                          files_per_trigger: int | None = 1, copy_window: int = 1_000_000,
+                          files_per_trigger: int | None = 1,
         state_partitions: int | None = None) -> dict[str, str]:
     """Count words over the landed text topic; every increment appends the changed totals.
 
@@ -27,7 +27,7 @@ def run_word_count_stream(spark: SparkSession, landing: str, out_dir: str,
     """
     use_rocksdb_state(spark)
     paths = {"checkpoint": f"{out_dir}/checkpoint", "updates": f"{out_dir}/updates"}
-    lines = one_per_seq(read_topic(spark, landing, schemas.TEXT_TOPIC, files_per_trigger), copy_window)
+    lines = one_per_seq(read_topic(spark, landing, schemas.TEXT_TOPIC, files_per_trigger))
     writer = (word_count_updates(lines).writeStream.outputMode("update")
               .foreachBatch(lambda df, b: write_increment(df, paths["updates"], b)))
     run_available(writer, paths["checkpoint"], state_partitions=state_partitions)

@@ -27,6 +27,13 @@ BODIES = [
     (21, 'id=1&shopId=2', None, "malformed"),
     (22, 'null', None, "not_object"),
     (23, '{"id":1.5}', None, "missing_id"),
+    (24, '{"id":"a"} garbage', None, "malformed"),
+    (25, '{"id":"a"}{"id":"b"}', None, "malformed"),
+    (26, '{"id":"a"},{"id":"b"}', None, "malformed"),
+    (27, '{"id":"a"}]', None, "malformed"),
+    (28, '{"id":"m","price":1e400}', None, "bad_number"),
+    (29, '{"id":"m","price":"1e400"}', None, "bad_number"),
+    (30, '{"id":"n","quantity":"3\\n"}', None, "bad_number"),
 ]
 
 

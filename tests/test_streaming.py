@@ -85,3 +85,27 @@ def test_window_batches_stream_keeps_late_deliveries(spark):
     got = sorted(ds.batches_from_updates(spark, paths["updates"]).collect())
     want = sorted(window_batches(spark.createDataFrame(rows, DELIVERY_TOPIC)).collect())
     assert got == want
+
+
+def test_lines_and_copies_that_land_far_behind_count_once(spark):
+    rows = [(5_000_000, T0, None, "new"), (6_000_000, T0, None, "new"), (10, T0, None, "late")]
+    base = scratch_path(spark, "test-late-lines")
+    for i, row in enumerate([*rows, rows[0], rows[2]]):
+        spark.createDataFrame([row], TEXT_TOPIC).coalesce(1).write.parquet(f"{base}/landing/part={i:03d}")
+    paths = ts.run_word_count_stream(spark, f"{base}/landing", f"{base}/out")
+    found = spark.read.parquet(paths["updates"]).groupBy("word").agg(F.max("count").alias("n")).collect()
+    assert {r.word: r.n for r in found} == {"new": 2, "late": 1}
+
+
+def test_closed_hours_are_emitted_and_too_late_sales_dropped(spark):
+    from shelfstream.streaming.sales import run_hourly_sales_stream
+
+    def sale(seq, minutes):
+        return (seq, T0 + dt.timedelta(minutes=minutes), None, f"t{seq}", 1, 1, 2, 1.0)
+
+    base = scratch_path(spark, "test-hourly-sales")
+    for i, rows in enumerate([[sale(1, 5), sale(1, 5), sale(2, 50)], [sale(3, 200)], [sale(4, 10)], [sale(5, 400)]]):
+        spark.createDataFrame(rows, SALE_TOPIC).coalesce(1).write.parquet(f"{base}/landing/part={i:03d}")
+    paths = run_hourly_sales_stream(spark, f"{base}/landing", f"{base}/out")
+    found = {r.window_start: (r.sales, r.units) for r in spark.read.parquet(paths["hours"]).collect()}
+    assert found == {T0: (2, 4), T0 + dt.timedelta(hours=3): (1, 2)}

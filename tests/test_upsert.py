@@ -21,3 +21,21 @@ def test_merge_is_idempotent(spark):
     assert merge_slice(spark, table, lines.where(F.col("seq") > 2), "s2")
     got = {r.word: (r["count"], r.last_seq) for r in current_counts(spark, table).collect()}
     assert got == {"a": (2, 4), "b": (2, 2), "c": (1, 2)}
+
+
+def test_rerun_counts_only_later_lines(spark, tmp_path):
+    from shelfstream.plans.text import word_count_upsert
+
+    def land(n):
+        # Lines made up for the test.
+        rows = [(i, None, None, "tick tock") for i in range(n)]
+        spark.createDataFrame(rows, "seq long, ts timestamp, key string, value string").write.parquet(f"{tmp_path}/{n}/text_lines.parquet")
+        return f"{tmp_path}/{n}"
+
+    table = str(tmp_path / "counts")
+    word_count_upsert(spark, land(8), table)
+    for _ in range(2):
+        counts = {r.word: r["count"] for r in word_count_upsert(spark, f"{tmp_path}/8", table).collect()}
+        assert counts == {"tick": 8, "tock": 8}
+    counts = {r.word: r["count"] for r in word_count_upsert(spark, land(10), table).collect()}
+    assert counts == {"tick": 10, "tock": 10}
