@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.llm.pieces import TextEncoder, load_tokenizer, tokenizer_path
+from shelfstream.llm.pieces import ids_encoder, tokenizer_path
 from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import table_path
 
@@ -38,7 +38,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def cut(batches):
-        encoder = TextEncoder(load_tokenizer(tokenizer))
+        encoder = ids_encoder(tokenizer)
         for batch in batches:
             id_type = batch.schema.field(0).type
             rows = []

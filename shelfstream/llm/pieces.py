@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
+from types import ModuleType
 
 #: Characters with the Unicode property White_Space, as in a regular expression's class.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Pieces kept per task, and the longest piece worth keeping: together they bound the memory.
-MAX_PIECES, MAX_PIECE_CHARS = 600_000, 48
+#: Pieces that a worker process keeps, and the longest piece worth keeping: together they bound it to some 200 MB.
+MAX_PIECES, MAX_PIECE_CHARS = 1_000_000, 48
 
 
 class Pieces(dict):
@@ -69,3 +71,20 @@ def load_tokenizer(path: str):
 
     encode = Tokenizer.from_file(path).encode
     return lambda text: array("I", encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def worker_encoder(name: str, make) -> TextEncoder:
+    """The worker process's encoder of this name, made by its first task and kept for all later ones.
+
+    It hangs on a module of its own, because functions that are shipped to
+    workers by value bring fresh module variables with every task.
+    """
+    kept = vars(sys.modules.setdefault("_text_encoders", ModuleType("_text_encoders")))
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
+def ids_encoder(path: str) -> TextEncoder:
+    """The encoder that gives the ids of a tokenizer file's pieces."""
+    return worker_encoder(f"ids {path}", lambda: TextEncoder(load_tokenizer(path)))

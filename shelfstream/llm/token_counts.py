@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.llm.pieces import MAX_PIECE_CHARS, TextEncoder, tokenizer_path
+from shelfstream.llm.pieces import MAX_PIECE_CHARS, TextEncoder, tokenizer_path, worker_encoder
 from shelfstream.sources.tables import table_path
 
 #: Entries of the broadcast table: at most 48 characters and one number each, some 5 MB in all.
@@ -78,8 +78,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     shared = spark.sparkContext.broadcast(table)
 
     def count(batches):
-        length = token_length(tokenizer)
-        encoder = TextEncoder(length, shared.value) if pieced else None
+        if pieced:
+            encoder = worker_encoder(f"lengths {tokenizer}", lambda: TextEncoder(token_length(tokenizer), shared.value))
+        else:
+            length = token_length(tokenizer)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             totals = [sum(encoder(t)) for t in texts] if pieced else [length(t) if t else 0 for t in texts]

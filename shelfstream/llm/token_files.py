@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstream.llm.pieces import TextEncoder, load_tokenizer, tokenizer_path
+from shelfstream.llm.pieces import ids_encoder, tokenizer_path
 from shelfstream.session import scratch_path
 from shelfstream.sources.tables import table_path
 
@@ -41,16 +41,15 @@ def pack_words(ids: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.uint64)
     take = np.zeros(n, np.int64)  # ids that the word starting here holds; 0: escape
     padded = np.concatenate([ids, np.zeros(COUNTS[0], np.uint64)])
-    widest, reach = padded.copy(), 1  # the largest of the `reach` ids from here on
+    open_, widest, reach = np.arange(n), ids, 1  # places where the last count fitted, the largest of `reach` ids there
     for count in sorted(COUNTS):
-        while reach < count:
-            step = min(reach, count - reach)
-            widest[:-step] = np.maximum(widest[:-step], widest[step:])
-            reach += step
-        fits = widest[:n] < np.uint64(1) << np.uint64(60 // count)
-        if not fits.any():
+        for ahead in range(reach, count):
+            widest = np.maximum(widest, padded[open_ + ahead])
+        fits = widest < np.uint64(1) << np.uint64(60 // count)
+        open_, widest, reach = open_[fits], widest[fits], count
+        if not len(open_):
             break
-        take[fits] = count
+        take[open_] = count
     starts, at, steps = [], 0, np.maximum(take, 1).tolist()
     while at < n:
         starts.append(at)
@@ -106,7 +105,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
-        encoder = TextEncoder(load_tokenizer(tokenizer))
+        encoder = ids_encoder(tokenizer)
         part, block, start = TaskContext.get().partitionId(), 0, 0
         ids, keys = [], []
 
