@@ -14,8 +14,8 @@ from shelfstream.sources.tables import read_sales
 
 
 def _revenue(q: str = "quantity", p: str = "price"):
-    """Sum of quantity * price, added exactly in DECIMAL so the result does not depend on order."""
-    return F.sum(F.col(q).cast("decimal(20,0)") * F.col(p).cast("decimal(30,10)")).cast("double")
+    """Sum of quantity * price in double precision, which neither cuts small prices nor overflows on large ones."""
+    return F.sum(F.col(q) * F.col(p))
 
 
 def sales_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
