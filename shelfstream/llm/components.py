@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfstream.session import reliable_checkpoint
 
+#: Into how many shares the rows of one key are divided when they are joined.
+SHARES = 256
+
 
 def trees(pairs) -> dict:
     """Node -> smallest node of its component, for every node of ``pairs`` that isn't that smallest node."""
@@ -45,6 +48,18 @@ def merge_links(links: DataFrame) -> DataFrame:
     return links.select("node", "root").mapInArrow(merge, "node long, root long")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``rows.join(table, key, "left")`` for a ``key`` that very many rows may share.
+
+    ``table`` has one row per key.  Each key is first joined once for every
+    share of its rows, and each share then meets its own copy, so that no task
+    gets all rows of a key.
+    """
+    shared = rows.withColumn("_share", F.pmod(F.xxhash64(spread_by), F.lit(SHARES)))
+    answers = shared.select(key, "_share").distinct().join(table, key, "left")
+    return shared.join(answers, [key, "_share"]).drop("_share")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for each node whose component has a smaller node; ``root`` is the smallest.
 
@@ -60,4 +75,4 @@ def components(links: DataFrame) -> DataFrame:
         before = state
         above = merged.groupBy(F.col("node").alias("root")).agg(F.min(merged["root"]).alias("above"))
         # A root's own links stay, as it is also a node, so that passing it loses no connection.
-        links = merged.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+        links = look_up(merged, above, "root", spread_by="node").select("node", F.coalesce("above", "root").alias("root"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfstream.llm.components import components, trees
+from shelfstream.llm.components import components, look_up, trees
 from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import table_path
 
@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, doc_id: str = "doc_id", tex
     roots = components(link_fingerprints(groups.select("bits"))).withColumnRenamed("node", "bits")
     rooted = groups.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("bits", "component_id")
+    named = look_up(rooted, smallest, "root", spread_by="bits").select("bits", "component_id")
     return marked.join(named, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
