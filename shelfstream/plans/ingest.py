@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstream.operators import replenishment as rp
+from shelfstream.session import scratch_path
+from shelfstream.sources.avro_records import TRANSACTION, framed
 from shelfstream.sources.json_ingest import accepted_sales, parse_posts, rejected_bodies
+from shelfstream.sources.sinks import write_increment
 from shelfstream.sources.tables import read_posts, read_stock, spread
 
 
@@ -19,6 +23,19 @@ def json_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_bodies(parse_posts(spread(read_posts(spark, folder))), "seq")
 
 
+def posted_sales_publish(spark: SparkSession, folder: str, topic: str | None = None, schema_id: int = 1) -> DataFrame:
+    """Publish accepted posted sales to the sales topic, keyed by id, and return the topic's records.
+
+    Values are Transaction records framed for consumers of a schema registry.
+    All records form one increment of the topic, so a repeated write replaces
+    the earlier one.
+    """
+    topic = topic or scratch_path(spark, "sales-topic")
+    records = framed(json_sale_ingest(spark, folder), TRANSACTION, schema_id).select("seq", F.col("id").alias("key"), "value")
+    write_increment(records, topic, 0)
+    return spark.read.parquet(topic).select("seq", "key", "value")
+
+
 def posted_sales_replenishment(spark: SparkSession, folder: str) -> DataFrame:
     """Posted bodies through ingest and the stock ledger: one row per applied sale."""
     sales = json_sale_ingest(spark, folder).withColumnRenamed("received_at", "ts")

@@ -108,6 +108,28 @@ def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                     (opening - sold + delivered == closing).alias("balanced")))
 
 
+def resent_sale_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock row with re-sent sales: units ordered and closing stock with and without them.
+
+    A sale is re-sent when an earlier arrival has the same id.  First arrivals
+    are joined back by their position, which spreads evenly however often one
+    id repeats.
+    """
+    sales, stock = _sales(spark, folder), read_stock(spark, folder)
+    first = reliable_checkpoint(sales.groupBy("id").agg(F.min("seq").alias("seq")).select("seq", F.lit(1).alias("first")))
+    resent = F.col("first").isNull()
+    every = (_applied(spark, folder, sales).join(first, "seq", "left").groupBy("stock_id").agg(
+        F.count_if(resent).alias("resends"), F.sum(F.when(resent, F.col("quantity"))).cast("long").alias("resent_units"),
+        F.coalesce(F.sum("reorder_quantity"), F.lit(0)).cast("long").alias("ordered"),
+        F.max_by("stock_after", "seq").alias("closing")).where("resends > 0"))
+    clean = per_stock_row_totals(_applied(spark, folder, sales.join(first, "seq", "left_semi"))).select(
+        "stock_id", F.col("delivered").alias("clean_ordered"), F.col("closing").alias("clean_closing"))
+    return (every.join(clean, "stock_id", "left").join(stock, stock["id"] == F.col("stock_id"))
+            .select("id", "resends", "resent_units", "ordered", "closing",
+                    F.coalesce("clean_ordered", F.lit(0)).cast("long").alias("clean_ordered"),
+                    F.coalesce("clean_closing", F.col("in_stock").cast("long")).alias("clean_closing")))
+
+
 def stock_lookup_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Sales whose (shop, product) matches no stock row or several, with the reason.
 

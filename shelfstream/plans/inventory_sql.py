@@ -5,7 +5,7 @@ Tables are visible as views under their own names (``sale_txns``,
 """
 
 # Sales once per seq; keys with exactly one stock row; each key's sales numbered by seq.
-_BASE = """
+LEDGER_CTE = """
 WITH RECURSIVE sales AS (
   SELECT DISTINCT seq, ts, id, shop_id, product_id, quantity FROM sale_txns
 ), keys AS (
@@ -30,7 +30,7 @@ WITH RECURSIVE sales AS (
 )
 """
 
-LEDGER_SQL = _BASE + """
+LEDGER_SQL = LEDGER_CTE + """
 SELECT seq, ts, id AS transaction_id, shop_id, product_id, quantity,
        stock_before::BIGINT AS stock_before, stock_after::BIGINT AS stock_after,
        reorder_quantity::BIGINT AS reorder_quantity
@@ -40,7 +40,7 @@ FROM ledger
 _UUID = ("substr({h},1,8) || '-' || substr({h},9,4) || '-' || substr({h},13,4) || '-' || "
          "substr({h},17,4) || '-' || substr({h},21,12)")
 
-REORDER_DELIVERIES_SQL = _BASE + """
+REORDER_DELIVERIES_SQL = LEDGER_CTE + """
 SELECT """ + _UUID.format(h="md5(concat_ws('|', 'delivery', id, shop_id, product_id, seq))") + """ AS delivery_id,
        seq, ts, shop_id, product_id, reorder_quantity::INTEGER AS quantity
 FROM ledger WHERE reorder_quantity IS NOT NULL
@@ -54,13 +54,13 @@ _TOTALS = """, totals AS (
 )
 """
 
-STOCK_SNAPSHOT_SQL = _BASE + _TOTALS + """
+STOCK_SNAPSHOT_SQL = LEDGER_CTE + _TOTALS + """
 SELECT r.id, r.shop_id, r.product_id, coalesce(t.closing, r.in_stock)::INTEGER AS in_stock,
        r.delivery_threshold
 FROM stock_rows r LEFT JOIN totals t ON t.stock_id = r.id
 """
 
-STOCK_RECONCILIATION_SQL = _BASE + _TOTALS + """
+STOCK_RECONCILIATION_SQL = LEDGER_CTE + _TOTALS + """
 SELECT r.id, r.in_stock::BIGINT AS opening, coalesce(t.sold, 0)::BIGINT AS sold,
        coalesce(t.delivered, 0)::BIGINT AS delivered, coalesce(t.closing, r.in_stock)::BIGINT AS closing,
        coalesce(t.reorders, 0)::BIGINT AS reorders,
@@ -72,7 +72,7 @@ OVERSELL_EVENTS_SQL = LEDGER_SQL.replace("FROM ledger\n", "FROM ledger WHERE sto
     "SELECT seq, ts, id AS transaction_id, shop_id, product_id, quantity,\n       stock_before::BIGINT AS stock_before, stock_after::BIGINT AS stock_after,",
     "SELECT seq, shop_id, product_id, quantity, stock_before::BIGINT AS stock_before,\n       (quantity - stock_before)::BIGINT AS shortfall,")
 
-REORDERS_BY_SHOP_DAY_SQL = _BASE + """
+REORDERS_BY_SHOP_DAY_SQL = LEDGER_CTE + """
 SELECT shop_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS reorders,
        sum(reorder_quantity)::BIGINT AS units, count(DISTINCT product_id) AS products
 FROM ledger WHERE reorder_quantity IS NOT NULL GROUP BY ALL
@@ -150,7 +150,7 @@ SELECT stock_id AS id, count(r1) AS reorders, coalesce(sum(r1), 0)::BIGINT AS un
 FROM ledger GROUP BY stock_id
 """
 
-REORDER_INTERVALS_SQL = _BASE + """
+REORDER_INTERVALS_SQL = LEDGER_CTE + """
 , r AS (
   SELECT seq, ts, shop_id, product_id, n,
          lag(seq) OVER (PARTITION BY shop_id, product_id ORDER BY seq) AS prev_seq,
@@ -163,7 +163,7 @@ SELECT seq, shop_id, product_id, prev_seq, (n - prev_n - 1)::BIGINT AS sales_bet
 FROM r
 """
 
-SALES_TO_TRUCK_BATCHES_SQL = _BASE + """
+SALES_TO_TRUCK_BATCHES_SQL = LEDGER_CTE + """
 , d AS (SELECT *, epoch_us(ts) - epoch_us(ts) % 300000000 AS w_us FROM ledger WHERE reorder_quantity IS NOT NULL)
 SELECT shop_id, make_timestamp(w_us) AS window_start,
        """ + _UUID.format(h="md5(concat_ws('|', 'batch', shop_id, coalesce(CAST(w_us AS VARCHAR), chr(0))))") + """ AS batch_id,
@@ -171,7 +171,7 @@ SELECT shop_id, make_timestamp(w_us) AS window_start,
 FROM d GROUP BY shop_id, w_us
 """
 
-STOCK_TURNOVER_BY_SHOP_WEEK_SQL = _BASE + """
+STOCK_TURNOVER_BY_SHOP_WEEK_SQL = LEDGER_CTE + """
 SELECT shop_id, CAST(date_trunc('week', CAST(timezone('UTC', ts) AS DATE)) AS DATE) AS week_start,
        count(*) AS sales, sum(quantity)::BIGINT AS units, avg(stock_after) AS mean_stock,
        CASE WHEN avg(stock_after) > 0 THEN sum(quantity) / avg(stock_after) END AS turnover

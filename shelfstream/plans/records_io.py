@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstream.operators.records import one_per_seq
+from shelfstream.plans.delivery import delivery_batches_5min
 from shelfstream.session import scratch_path
 from shelfstream.sources import avro_records as av
+from shelfstream.sources.sinks import write_new
 from shelfstream.sources.tables import read_deliveries, read_sales
 
 
@@ -21,3 +24,24 @@ def record_avro_roundtrip(spark: SparkSession, folder: str, out_dir: str | None
     """Export both topics to Avro and return the sales imported back (seq, id, shop_id, ...)."""
     paths = export_topics(spark, folder, out_dir or scratch_path(spark, "avro-roundtrip"))
     return av.import_records(spark, paths["sales"], av.TRANSACTION)
+
+
+def truck_batch_avro_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Export the 5-minute truck batches as DeliveryBatch records and return them as read back."""
+    path = f"{out_dir or scratch_path(spark, 'avro-batches')}/batches"
+    batches = delivery_batches_5min(spark, folder)
+    av.export_plain(batches.select(batches["batch_id"].alias("id"), "shop_id", batches["items"].alias("product_quantities")),
+                    path, av.DELIVERY_BATCH)
+    return av.import_plain(spark, path, av.DELIVERY_BATCH)
+
+
+def complete_deliveries(deliveries: DataFrame, quarantine: str) -> DataFrame:
+    """Delivery records with schema defaults in place of absent fields.
+
+    Records that lack a required field are written to ``quarantine`` with that
+    field's name, and left out.
+    """
+    fields = ["id", "shop_id", "product_id", "quantity"]
+    completed = av.fill_defaults(one_per_seq(deliveries, *fields), av.DELIVERY)
+    write_new(completed.where("missing_field is not null"), quarantine)
+    return completed.where("missing_field is null").select("seq", *fields)

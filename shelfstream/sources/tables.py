@@ -35,6 +35,11 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "delivery_log", schemas.DELIVERY_TOPIC)
 
 
+def read_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries sent after the sales, with the columns of the delivery topic."""
+    return read_table(spark, folder, "shipment_log", schemas.DELIVERY_TOPIC)
+
+
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text topic: seq, ts, key, value."""
     return read_table(spark, folder, "text_lines", schemas.TEXT_TOPIC)

@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same
 from shelfstream.plans import compaction, delivery, delivery_sql, ingest, ingest_sql, inventory, inventory_sql
-from shelfstream.plans import sales, sales_sql, text, text_sql
+from shelfstream.plans import sales, sales_sql, shipments, shipments_sql, text, text_sql
 
 CASES = {
     "ledger": (inventory.ledger, inventory_sql.LEDGER_SQL),
@@ -23,6 +23,8 @@ CASES = {
     "reorder_intervals": (inventory.reorder_intervals, inventory_sql.REORDER_INTERVALS_SQL),
     "turnover": (inventory.stock_turnover_by_shop_week, inventory_sql.STOCK_TURNOVER_BY_SHOP_WEEK_SQL),
     "delivery_gaps": (delivery.delivery_gap_report, delivery_sql.DELIVERY_GAP_REPORT_SQL),
+    "fill_check": (shipments.reorder_fill_check, shipments_sql.REORDER_FILL_CHECK_SQL),
+    "lead_times": (shipments.reorder_lead_times, shipments_sql.REORDER_LEAD_TIMES_SQL),
     "word_count_upsert": (text.word_count_upsert, text_sql.WORD_COUNT_UPSERT_SQL),
     "batches": (delivery.delivery_batches_5min, delivery_sql.DELIVERY_BATCHES_5MIN_SQL),
     "batch_items": (delivery.delivery_batch_items, delivery_sql.DELIVERY_BATCH_ITEMS_SQL),
