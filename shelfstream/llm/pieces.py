@@ -4,7 +4,9 @@ A byte-pair tokenizer first cuts a text into pre-tokens, and a pre-token never
 reaches from a character that is not white space into white space that follows
 it.  Cutting a text there and encoding the parts one by one therefore gives the
 ids of the whole text, and parts that recur are looked up instead of encoded.
-This holds for tokenizers whose pre-tokenizer has that property, among them the
+Pre-tokens also end between a Latin letter and an ASCII mark or digit, which
+lets a piece that was not seen before be put together from a known word and
+what follows it.  This holds for tokenizers whose pre-tokenizer has that property, among them the
 usual byte-level and word-end BPE vocabularies.
 """
 
@@ -20,6 +22,18 @@ from types import ModuleType
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Pieces that a worker process keeps, and the longest piece worth keeping: together they bound it to some 200 MB.
 MAX_PIECES, MAX_PIECE_CHARS = 1_000_000, 48
+#: A part that ends with a pre-token wherever it starts a piece: a word before a mark, digit or line end, marks before
+#: a line end, or one line end.  No part ends inside a mark-enclosed special string.
+PART = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\\n!-@\\[-`{{-~])|[!-@\\[-`{{-~]+(?=\\n)|\\n(?=[^{WHITE}])").match
+
+
+def parts(piece: str) -> list[str]:
+    """``piece`` cut into parts that can be encoded one by one."""
+    found, at = [], 0
+    while part := PART(piece, at):
+        found.append(part[0])
+        at = part.end()
+    return [*found, piece[at:]]
 
 
 class Pieces(dict):
@@ -40,11 +54,20 @@ class TextEncoder:
     """Looks up the pieces of a text; ``encode`` maps a piece to whatever is wanted of its ids."""
 
     def __init__(self, encode, known=()):
-        self.after_space = Pieces(encode, " ", known)
-        self.whole = Pieces(encode, "")
+        self.after_space = Pieces(self.by_parts, " ", known)
+        self.whole = Pieces(self.by_parts, "")
+        self.encode = encode
         self.wide_gap = re.compile(f"[{WHITE}] ").search
         self.split = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
 
+    def by_parts(self, piece: str):
+        """The value of a new piece, from those of its parts when it has several."""
+        first, *rest = parts(piece)
+        if not rest:
+            return self.encode(piece)
+        found = [self.after_space[first[1:]] if first[0] == " " else self.whole[first], *map(self.whole.__getitem__, rest)]
+        return sum(found) if isinstance(found[0], int) else b"".join(found)
+
     def __call__(self, text: str | None) -> list:
         """One value per piece, in order; none for a null or empty text."""
         if not text:

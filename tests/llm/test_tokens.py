@@ -29,7 +29,9 @@ def test_pieces_give_the_ids_of_the_whole_text(tokenizer_dir, name):
         assert b"".join(encoder(text)) == array("I", expected(text)).tobytes()
 
     check()
-    special = "a <|endoftext|> b<|endoftext|>  <|startoftext|>c"
+    lines = "Ça va,bien!\nêtre.Ok\n\nDon't,x1 y2.\n- ΑΣ.Α ɏ=<\u0338 " + "a.b\n" * 3000
+    assert b"".join(encoder(lines)) == array("I", expected(lines)).tobytes()
+    special = "a<|endoftext|>\n<|endoftext|>b <|endoftext|> b<|endoftext|>  <|startoftext|>c"
     assert b"".join(encoder(special)) == array("I", expected(special)).tobytes()
 
 
