@@ -1,6 +1,7 @@
 """Re-sent sales, batch records, schema defaults, framed records and exactly-once dispatch."""
 
 import datetime as dt
+import json
 import os
 import struct
 from collections import defaultdict
@@ -129,3 +130,28 @@ def test_truck_stream_dispatches_each_delivery_once(spark):
     want = spark.read.parquet(paths["deliveries"]).select("product_id", "quantity")
     assert want.count() == 3 and sent.select("batch_id").distinct().count() == 3
     assert sorted(map(tuple, items.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_dispatch_documents_hold_their_batches(spark, sf0001):
+    batches = {r.batch_id: r for r in delivery.delivery_batches_5min(spark, sf0001).collect()}
+    rows = delivery.batch_dispatch_json(spark, sf0001).collect()
+    assert len(rows) == len(batches)
+    for row in rows:
+        batch = batches[row.batch_id]
+        assert json.loads(row.document) == {
+            "id": batch.batch_id, "shopId": batch.shop_id,
+            "productQuantities": [{"productId": i.product_id, "quantity": i.quantity} for i in batch["items"]]}
+
+
+def test_stock_position_counts_sales_up_to_the_cutoff(spark, sf0001):
+    seqs = sorted({r.seq for r in read_sales(spark, sf0001).select("seq").collect()})
+    cutoff = seqs[len(seqs) // 3]
+    last = {}
+    for r in inventory.ledger(spark, sf0001).where(F.col("seq") <= cutoff).orderBy("seq").collect():
+        n = last.get((r.shop_id, r.product_id), (0,))[0]
+        last[r.shop_id, r.product_id] = n + 1, r.stock_after, r.seq
+    start = {r.id: r.in_stock for r in read_stock(spark, sf0001).collect()}
+    unique = {r.id for r in inventory.stock_rows_validation(spark, sf0001).where("not duplicate_key").collect()}
+    for r in inventory.stock_position_asof(spark, sf0001, cutoff).collect():
+        n, stock, seq = last.get((r.shop_id, r.product_id), (0, start[r.id], None)) if r.id in unique else (0, start[r.id], None)
+        assert (r.sales_applied, r.in_stock, r.last_seq) == (n, stock, seq)
