@@ -23,8 +23,9 @@ WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: Pieces that a worker process keeps, and the longest piece worth keeping: together they bound it to some 200 MB.
 MAX_PIECES, MAX_PIECE_CHARS = 1_000_000, 48
 #: A part that ends with a pre-token wherever it starts a piece: a word before a mark, digit or line end, marks before
-#: a line end, or one line end.  No part ends inside a mark-enclosed special string.
-PART = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\\n!-@\\[-`{{-~])|[!-@\\[-`{{-~]+(?=\\n)|\\n(?=[^{WHITE}])").match
+#: a line end, or one line end.  (İ is no such letter: its lower case ends with a mark.)  No part ends inside a
+#: mark-enclosed special string.
+PART = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[\\n!-@\\[-`{{-~])|[!-@\\[-`{{-~]+(?=\\n)|\\n(?=[^{WHITE}])").match
 
 
 def parts(piece: str) -> list[str]:

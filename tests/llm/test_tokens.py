@@ -31,6 +31,8 @@ def test_pieces_give_the_ids_of_the_whole_text(tokenizer_dir, name):
     check()
     lines = "Ça va,bien!\nêtre.Ok\n\nDon't,x1 y2.\n- ΑΣ.Α ɏ=<\u0338 " + "a.b\n" * 3000
     assert b"".join(encoder(lines)) == array("I", expected(lines)).tobytes()
+    words = " ".join(f"{a}{b}" for a in ("Ça", "x1", "<|endoftext|>", "漢", "é\u0301", "İ", "...") for b in ("", "s", ",", "\n", "\nŽ", "-é")) * 2
+    assert b"".join(encoder(words)) == array("I", expected(words)).tobytes()
     special = "a<|endoftext|>\n<|endoftext|>b <|endoftext|> b<|endoftext|>  <|startoftext|>c"
     assert b"".join(encoder(special)) == array("I", expected(special)).tobytes()
 
