@@ -6,7 +6,8 @@ it.  Cutting a text there and encoding the parts one by one therefore gives the
 ids of the whole text, and parts that recur are looked up instead of encoded.
 Pre-tokens also end between a Latin letter and an ASCII mark or digit, which
 lets a piece that was not seen before be put together from a known word and
-what follows it.  This holds for tokenizers whose pre-tokenizer has that property, among them the
+what follows it.  Words that are new in a text are encoded together, because a
+call of the tokenizer costs more than a word in it.  This holds for tokenizers whose pre-tokenizer has that property, among them the
 usual byte-level and word-end BPE vocabularies.
 """
 
@@ -18,10 +19,14 @@ import sys
 from array import array
 from types import ModuleType
 
+import numpy as np
+
 #: Characters with the Unicode property White_Space, as in a regular expression's class.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Pieces that a worker process keeps, and the longest piece worth keeping: together they bound it to some 200 MB.
 MAX_PIECES, MAX_PIECE_CHARS = 1_000_000, 48
+#: New words that are encoded in one call.
+JOINED_WORDS = 100
 #: A part that ends with a pre-token wherever it starts a piece: a word before a mark, digit or line end, marks before
 #: a line end, or one line end.  (İ is no such letter: its lower case ends with a mark.)  No part ends inside a
 #: mark-enclosed special string.
@@ -52,7 +57,7 @@ class Pieces(dict):
 
 
 class TextEncoder:
-    """Looks up the pieces of a text; ``encode`` maps a piece to whatever is wanted of its ids."""
+    """Looks up the pieces of a text; ``encode``, a :class:`PieceTokenizer`, gives what is wanted of a piece's ids."""
 
     def __init__(self, encode, known=()):
         self.after_space = Pieces(self.by_parts, " ", known)
@@ -61,6 +66,18 @@ class TextEncoder:
         self.wide_gap = re.compile(f"[{WHITE}] ").search
         self.split = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
 
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the words that new pieces, each after a space, begin with or consist of."""
+        known, words = self.after_space, set()
+        for piece in pieces:
+            if piece not in known and len(piece) <= MAX_PIECE_CHARS:
+                part = PART(" " + piece)
+                words.add(part[0][1:] if part and part[0][0] == " " else piece)
+        new = [word for word in " ".join(words).split() if word not in known][:max(0, MAX_PIECES - len(known))]
+        for at in range(0, len(new), JOINED_WORDS):
+            some = new[at:at + JOINED_WORDS]
+            known.update(zip(some, self.encode.words(some), strict=True))
+
     def by_parts(self, piece: str):
         """The value of a new piece, from those of its parts when it has several."""
         first, *rest = parts(piece)
@@ -76,6 +93,7 @@ class TextEncoder:
         if self.wide_gap(text):
             return list(map(self.whole.__getitem__, self.split(text)))
         first, *rest = text.split(" ")
+        self.learn(set(rest))
         return [self.whole[first], *map(self.after_space.__getitem__, rest)]
 
 
@@ -84,17 +102,33 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def load_tokenizer(path: str):
-    """The ids function of a tokenizer file's own library, as little-endian unsigned 32-bit bytes.
+def ids_as_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return array("I", ids).tobytes()
+
+
+class PieceTokenizer:
+    """What ``value`` makes of a text's ids, which the ``tokenizers`` library gives for a .json file.
 
-    ``.json`` files are read by ``tokenizers``.  Each task loads the file from
-    ``path``, which every machine must have.
+    Each worker loads the file from ``path``, which every machine must have.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_file(path).encode
-    return lambda text: array("I", encode(text, add_special_tokens=False).ids).tobytes()
+    def __init__(self, path: str, value=ids_as_bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.encode, self.value = Tokenizer.from_file(path).encode, value
+
+    def __call__(self, text: str):
+        return self.value(self.encode(text, add_special_tokens=False).ids)
+
+    def words(self, words: list[str]) -> list:
+        """The value of each word after a space; words hold no white space."""
+        found = self.encode(" " + " ".join(words), add_special_tokens=False)
+        ids = found.ids
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
+        cuts = np.searchsorted(starts, np.cumsum([0, *(len(word) + 1 for word in words)])).tolist()
+        return [self.value(ids[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
 def worker_encoder(name: str, make) -> TextEncoder:
@@ -111,4 +145,4 @@ def worker_encoder(name: str, make) -> TextEncoder:
 
 def ids_encoder(path: str) -> TextEncoder:
     """The encoder that gives the ids of a tokenizer file's pieces."""
-    return worker_encoder(f"ids {path}", lambda: TextEncoder(load_tokenizer(path)))
+    return worker_encoder(f"ids {path}", lambda: TextEncoder(PieceTokenizer(path)))

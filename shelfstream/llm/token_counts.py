@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.llm.pieces import MAX_PIECE_CHARS, TextEncoder, tokenizer_path, worker_encoder
+from shelfstream.llm.pieces import MAX_PIECE_CHARS, PieceTokenizer, TextEncoder, tokenizer_path, worker_encoder
 from shelfstream.sources.tables import table_path
 
 #: Entries of the broadcast table: at most 48 characters and one number each, some 5 MB in all.
@@ -29,13 +29,7 @@ def token_length(path: str):
 
         encode = SentencePieceProcessor(model_file=path).encode
         return lambda text: len(encode(text, num_threads=1))
-    import os
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    encode = Tokenizer.from_file(path).encode
-    return lambda text: len(encode(text, add_special_tokens=False).ids)
+    return PieceTokenizer(path, len)
 
 
 def frequent_pieces(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -15,7 +15,6 @@ any shared store:
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -29,6 +28,9 @@ from shelfstream.sources.tables import table_path
 #: Ids per word for selectors 1 to 14; each id gets 60 // count bits.
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 ESCAPE = 15
+#: The first number too large for each selector, and the most ids per word for numbers below each limit and above all.
+LIMITS = np.array([1 << 60 // count for count in COUNTS], np.uint64)
+ROOM = np.array([*COUNTS, 0], np.int8)
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 65_536
 
@@ -39,17 +41,18 @@ def pack_words(ids: np.ndarray) -> np.ndarray:
     n = len(ids)
     if not n:
         return np.zeros(0, np.uint64)
-    take = np.zeros(n, np.int64)  # ids that the word starting here holds; 0: escape
     padded = np.concatenate([ids, np.zeros(COUNTS[0], np.uint64)])
-    open_, widest, reach = np.arange(n), ids, 1  # places where the last count fitted, the largest of `reach` ids there
+    fewest = ROOM[np.searchsorted(LIMITS, padded, side="right")]  # over the next `reach` ids: the most per word that all allow
+    take, reach = np.zeros(n, np.int8), 1  # ids that the word starting here holds; 0: escape
     for count in sorted(COUNTS):
-        for ahead in range(reach, count):
-            widest = np.maximum(widest, padded[open_ + ahead])
-        fits = widest < np.uint64(1) << np.uint64(60 // count)
-        open_, widest, reach = open_[fits], widest[fits], count
-        if not len(open_):
+        while reach < count:  # joining two overlapping stretches gives one of up to twice the length
+            step = min(reach, count - reach)
+            fewest = np.minimum(fewest[:-step], fewest[step:])
+            reach += step
+        fits = fewest[:n] >= count
+        if not fits.any():
             break
-        take[open_] = count
+        take[fits] = count
     starts, at, steps = [], 0, np.maximum(take, 1).tolist()
     while at < n:
         starts.append(at)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfstream.llm.pieces import TextEncoder, load_tokenizer
+from shelfstream.llm.pieces import PieceTokenizer, TextEncoder
 from shelfstream.llm.token_counts import count_tokens, documents_over_token_limit
 from shelfstream.llm.token_files import pack_words, read_token_files, unpack_words, write_token_files
 
@@ -21,7 +21,7 @@ def whole(path):
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_give_the_ids_of_the_whole_text(tokenizer_dir, name):
     path = f"{tokenizer_dir}/{name}"
-    encoder, expected = TextEncoder(load_tokenizer(path)), whole(path)
+    encoder, expected = TextEncoder(PieceTokenizer(path)), whole(path)
 
     @settings(max_examples=600, deadline=None)
     @given(st.text(st.sampled_from("ab'sT1. ,\n\t\r\x0b\x1c\x1f\x85\xa0 ᠎ ​ 　﻿é́漢|<>Σ"), max_size=30))
