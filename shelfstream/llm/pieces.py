@@ -17,6 +17,7 @@ import os
 import re
 import sys
 from array import array
+from itertools import filterfalse
 from types import ModuleType
 
 import numpy as np
@@ -67,16 +68,22 @@ class TextEncoder:
         self.split = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
 
     def learn(self, pieces: set[str]) -> None:
-        """Encode the words that new pieces, each after a space, begin with or consist of."""
-        known, words = self.after_space, set()
-        for piece in pieces:
-            if piece not in known and len(piece) <= MAX_PIECE_CHARS:
+        """Encode the words that new pieces, each after a space, consist of or begin with, then put the latter together."""
+        known, words, longer = self.after_space, set(), []
+        for piece in filterfalse(known.__contains__, pieces):
+            if len(piece) <= MAX_PIECE_CHARS:
                 part = PART(" " + piece)
-                words.add(part[0][1:] if part and part[0][0] == " " else piece)
-        new = [word for word in " ".join(words).split() if word not in known][:max(0, MAX_PIECES - len(known))]
+                if part and part[0][0] == " ":
+                    longer.append((piece, part.end() - 1))
+                    piece = piece[:part.end() - 1]
+                words.add(piece)
+        room = max(0, MAX_PIECES - len(known) - len(longer))
+        new = list(filterfalse(known.__contains__, " ".join(words).split()))[:room]
         for at in range(0, len(new), JOINED_WORDS):
             some = new[at:at + JOINED_WORDS]
             known.update(zip(some, self.encode.words(some), strict=True))
+        if room:
+            known.update([(piece, known[piece[:end]] + self.whole[piece[end:]]) for piece, end in longer])
 
     def by_parts(self, piece: str):
         """The value of a new piece, from those of its parts when it has several."""
