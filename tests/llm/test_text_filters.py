@@ -1,9 +1,10 @@
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination
+from shelfstream.llm import decontamination, url_filter
 from shelfstream.llm.decontamination import find_passages
 from shelfstream.llm.toxicity import fit_grades, grade, graded_documents, learn_severity
 from shelfstream.llm.url_filter import RULES, judge_urls
@@ -104,3 +105,39 @@ def test_longest_rule_wins(spark):
                                    (3, "http://a.com/fr/"), (4, "http://com/de/x"), (5, "http://a.com/fr")], "page_id long, url string")
     rules = [r.rule for r in judge_urls(pages, RULES).orderBy("page_id").collect()]
     assert rules == ["example.org/es/", "example.org/en/1", "org/", "com/fr/", "com/de/", None]
+
+
+def plain_margin(text, accept, counts):
+    """The margin by counts in plain dictionaries, with one character of the text's own model taken out."""
+    codes, logs = [None] * 5 + list(text.encode()), [0.0, 0.0]
+    for at in range(5, len(codes)):
+        for model in (0, 1):
+            less, chance = int(accept is bool(model)), 1 / 256
+            for order in range(6):
+                context = tuple(codes[at - order:at])
+                seen, hit = (max(counts[model, key] - less, 0) for key in (context, (context, codes[at])))
+                chance = (hit + chance) / (seen + 1)
+            logs[model] += np.log(chance)
+    return (logs[1] - logs[0]) / max(len(text.encode()), 1)
+
+
+def test_url_models_count_every_context_apart(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # Made-up URLs of random letters: nearly every one brings contexts that no other has.
+    urls = [f"http://{''.join(rng.choice(list('abcdefghijklmnopqrstuvwxyzé'), 20))}.{end}/x"
+            for end in ("good", "bad", "new") for _ in range(150)]
+    pages = spark.createDataFrame(list(enumerate(urls + urls[:2])), "page_id long, url string")
+    for frequent in (url_filter.FREQUENT, 100):
+        monkeypatch.setattr(url_filter, "FREQUENT", frequent)
+        rows = judge_urls(pages, {"good/": "allow", "bad/": "block"}).collect()
+        accepts = [None if r.rule is None else r.rule == "good/" for r in rows]
+        counts = Counter()
+        for row, accept in zip(rows, accepts):
+            codes = [None] * 5 + list((row.host + row.path).encode())
+            for at in range(5, len(codes) if accept is not None else 0):
+                for order in range(6):
+                    context = tuple(codes[at - order:at])
+                    counts.update([(int(accept), context), (int(accept), (context, codes[at]))])
+        assert len(rows) == 452
+        for row, accept in zip(rows, accepts):
+            assert abs(row.margin - plain_margin(row.host + row.path, accept, counts)) < 1e-7
