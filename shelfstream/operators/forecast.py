@@ -3,13 +3,13 @@
 For every (shop, product) the daily units sold over the calendar of the
 history (days without sales count as zero) are summarised by a damped trend
 model: an exponentially weighted level plus a least-squares slope.  Demand is
-winsorised first: returns do not count as negative demand and single sales
-above a high quantile of all quantities are capped, because a few very large
-sales would otherwise dominate the level of a key (on held-out weeks this
-halves the error of the weekly total).
+winsorised first: returns do not count as negative demand, and a single sale far
+above what its own product usually sells at a time in its shop is capped, because
+one such sale would otherwise dominate the level of a key (on held-out weeks this
+halves the error of the weekly total).  Products sold in bulk keep their bulk sales.
 
-Every quantity is a sum over the key's sales, so one partially aggregated
-``groupBy`` learns all keys, however busy; the zero days never need to be
+Every quantity is a sum over the key's sales, so partially aggregated ``groupBy``s
+learn all keys, however busy; the zero days never need to be
 materialised because the calendar sums (number of days, sum of day numbers,
 sum of squares, sum of weights) have closed forms.
 """
@@ -26,19 +26,27 @@ from shelfstream.functions.timecols import utc_day
 _KEYS = ["shop_id", "product_id"]
 
 
-def daily_units(sales: DataFrame, cap: float | None = None) -> DataFrame:
-    """Units sold per key and UTC day; with ``cap`` each sale counts between 0 and ``cap`` units."""
-    q = F.col("quantity")
-    if cap is not None:
-        q = F.least(F.greatest(q, F.lit(0)), F.lit(cap))
-    return (sales.select(*_KEYS, q.alias("quantity"), utc_day("ts").alias("day"))
-            .groupBy(*_KEYS, "day").agg(F.sum("quantity").cast("double").alias("units")))
+def daily_units(sales: DataFrame, caps: DataFrame | None = None) -> DataFrame:
+    """Units sold per key and UTC day; with ``caps`` each sale counts between 0 and its key's ``cap`` units."""
+    rows = sales.select(*_KEYS, "quantity", utc_day("ts").alias("day"))
+    if caps is None:
+        return rows.groupBy(*_KEYS, "day").agg(F.sum("quantity").cast("double").alias("units"))
+    # Equal sales of a day are counted first, so that a busy key brings few rows to the join.
+    counted = rows.groupBy(*_KEYS, "day", "quantity").agg(F.count(F.lit(1)).alias("n"))
+    units = F.greatest(F.least("quantity", "cap"), F.lit(0)) * F.col("n")
+    return counted.join(caps, _KEYS, "left").groupBy(*_KEYS, "day").agg(F.sum(units).cast("double").alias("units"))
 
 
-def demand_cap(sales: DataFrame, quantile: float = 0.99) -> float:
-    """The quantity at ``quantile`` over all sales (one small job, a mergeable sketch)."""
-    v = sales.agg(F.percentile_approx("quantity", quantile, 10_000).alias("c")).first()["c"]
-    return float(v) if v is not None else 0.0
+def demand_cap(sales: DataFrame) -> DataFrame:
+    """Per key, the ``cap`` beyond which a sale is out of the ordinary.
+
+    It lies above nine tenths of the key's sales by three times their distance
+    from the median, or three times the median if that is more, so large sales
+    that make up a tenth of a key's sales or more all count in full.
+    """
+    usual = sales.groupBy(*_KEYS).agg(F.percentile_approx("quantity", [0.5, 0.9], 10_000).alias("q"))
+    median, high = F.col("q")[0], F.col("q")[1]
+    return usual.select(*_KEYS, (high + 3.0 * F.greatest(high - median, median)).alias("cap"))
 
 
 def fit(daily: DataFrame, first_day, days: int, alpha: float = 0.1) -> DataFrame:

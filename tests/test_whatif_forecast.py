@@ -72,3 +72,17 @@ def test_forecast_beats_baselines_on_held_out_week(spark, data_root):
     assert err < fc.horizon_total_error(raw, actual)
     assert err < 1.25 * fc.horizon_total_error(mean, actual)
     assert pred.where(F.col("forecast_units") < 0).count() == 0
+
+
+def test_forecast_keeps_bulk_sales_of_one_product(spark):
+    # Product 1 sells 500 units once a day; product 2 sells single units all day, and once 4,000.
+    days = [dt.datetime(2026, 3, 2, 12) + dt.timedelta(days=d) for d in range(28)]
+    rows = [(day, 1, 500) for day in days] + [(day, 2, 1) for day in days for _ in range(150)] + [(days[20], 2, 4000)]
+    sales = spark.createDataFrame([(i, ts, f"t{i}", 1, p, q) for i, (ts, p, q) in enumerate(rows)], SALES)
+    stock = spark.createDataFrame([(1, 1, 1, 900, 10), (2, 1, 2, 900, 10)], STOCK)
+    got = {}
+    for r in fc.forecast_thresholds(sales, stock, *fc.history_span(sales)).collect():
+        got.setdefault(r.id, []).append((r.forecast_units, r.suggested_threshold))
+    assert len(got[1]) == len(got[2]) == 7
+    assert all(abs(units - 500) < 1e-6 and threshold in (1000, 1001) for units, threshold in got[1])
+    assert all(149 < units < 152 for units, _ in got[2])
