@@ -9,6 +9,8 @@ from shelfstream.functions.render import batch_document
 from shelfstream.functions.timecols import utc_day
 from shelfstream.operators import batching
 from shelfstream.operators.validation import delivery_record_checks
+from shelfstream.session import reliable_checkpoint, scratch_path
+from shelfstream.sources.sinks import dispatched, written
 from shelfstream.sources.tables import read_deliveries
 
 
@@ -16,11 +18,16 @@ def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_deliveries(spark, folder).select("seq", "ts", "shop_id", "product_id", "quantity")
 
 
-def delivery_batches_5min(spark: SparkSession, folder: str) -> DataFrame:
+def truck_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Per-shop truck batches of 5 minutes of record time, items in arrival order."""
     return batching.window_batches(_deliveries(spark, folder), batching.FIVE_MINUTES)
 
 
+def delivery_batches_5min(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The 5-minute truck batches, each handed once to the dispatch table ``dispatched``."""
+    return dispatched(truck_batches(spark, folder), f"{out_dir or scratch_path(spark, 'truck-batches')}/dispatched")
+
+
 def delivery_batch_items(spark: SparkSession, folder: str) -> DataFrame:
     """The 5-minute batches flattened to one row per item with its position."""
     return batching.batch_items(_deliveries(spark, folder), batching.FIVE_MINUTES)
@@ -28,19 +35,19 @@ def delivery_batch_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries received, batches sent, items and units of the 5-minute batcher."""
-    return batching.batch_counters(delivery_batches_5min(spark, folder))
+    return batching.batch_counters(truck_batches(spark, folder))
 
 
 def shop_batch_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per shop: number and size of its 5-minute batches."""
-    return batching.shop_batch_stats(delivery_batches_5min(spark, folder))
+    return batching.shop_batch_stats(truck_batches(spark, folder))
 
 
-def batch_dispatch_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Each 5-minute batch rendered as the JSON document handed to truck dispatch."""
-    batches = delivery_batches_5min(spark, folder)
-    return batches.select("shop_id", "window_start", "batch_id",
-                          batch_document("batch_id", "shop_id", "items").alias("document"))
+def batch_dispatch_json(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each 5-minute batch as a JSON document, handed once to the dispatch table ``dispatched``."""
+    documents = truck_batches(spark, folder).select(
+        "shop_id", "window_start", "batch_id", batch_document("batch_id", "shop_id", "items").alias("document"))
+    return dispatched(documents, f"{out_dir or scratch_path(spark, 'batch-documents')}/dispatched")
 
 
 def cumulative_shop_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +63,18 @@ def delivered_units_by_product_day(spark: SparkSession, folder: str) -> DataFram
                  F.countDistinct("shop_id").alias("shops")))
 
 
-def delivery_record_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per delivery record: valid, or the reason it goes to quarantine."""
-    return delivery_record_checks(read_deliveries(spark, folder)).select("seq", "valid", "reason")
+def delivery_record_validation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per delivery record: valid, or the reason it goes to quarantine.
+
+    Valid records are written unchanged to ``deliveries``, the others with their
+    reason to ``rejected_deliveries``.
+    """
+    out_dir = out_dir or scratch_path(spark, "checked-deliveries")
+    checked = reliable_checkpoint(delivery_record_checks(read_deliveries(spark, folder)))
+    passed = written(checked.where("valid").drop("valid", "reason"), f"{out_dir}/deliveries")
+    rejected = written(checked.where("NOT valid").drop("valid"), f"{out_dir}/rejected_deliveries")
+    return (passed.select("seq", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+            .unionByName(rejected.select("seq", F.lit(False).alias("valid"), "reason")))
 
 
 def delivery_gap_report(spark: SparkSession, folder: str) -> DataFrame:

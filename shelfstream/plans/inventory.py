@@ -19,7 +19,8 @@ from shelfstream.operators import whatif
 from shelfstream.operators.records import one_per_seq
 from shelfstream.operators.scans import bucket_width, prefix_aggregate
 from shelfstream.operators.validation import stock_key_counts
-from shelfstream.session import reliable_checkpoint
+from shelfstream.session import reliable_checkpoint, scratch_path
+from shelfstream.sources.sinks import written
 from shelfstream.sources.tables import read_sales, read_stock
 
 _KEYS = ["shop_id", "product_id"]
@@ -46,8 +47,11 @@ def reorder_deliveries_from_ledger(ledger_df: DataFrame) -> DataFrame:
                     F.col("reorder_quantity").cast("int").alias("quantity")))
 
 
-def reorder_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return reorder_deliveries_from_ledger(ledger(spark, folder))
+def reorder_deliveries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One delivery per reordering sale, published to ``deliveries`` with its delivery id as ``key``."""
+    out_dir = out_dir or scratch_path(spark, "reorder-deliveries")
+    found = reorder_deliveries_from_ledger(ledger(spark, folder))
+    return written(found.withColumn("key", F.col("delivery_id")), f"{out_dir}/deliveries").drop("key")
 
 
 def per_stock_row_totals(applied: DataFrame) -> DataFrame:
@@ -66,14 +70,18 @@ def _applied(spark: SparkSession, folder: str, sales: DataFrame | None = None) -
     return rp.apply_sales(sales, read_stock(spark, folder)).where(F.col("status") == rp.APPLIED)
 
 
-def stock_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Final stock per stock row, merged back into the stock table; rows without sales unchanged."""
+def stock_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Final stock per stock row, merged by id into a new version of the stock table (``stock_rows``).
+
+    Rows without sales stay unchanged, and so does the table that was read.
+    """
     stock = read_stock(spark, folder)
     totals = per_stock_row_totals(_applied(spark, folder))
-    return (stock.join(totals, stock["id"] == totals["stock_id"], "left")
-            .select("id", "shop_id", "product_id",
-                    F.coalesce("closing", F.col("in_stock").cast("long")).cast("int").alias("in_stock"),
-                    "delivery_threshold"))
+    merged = (stock.join(totals, stock["id"] == totals["stock_id"], "left")
+              .select("id", "shop_id", "product_id",
+                      F.coalesce("closing", F.col("in_stock").cast("long")).cast("int").alias("in_stock"),
+                      "delivery_threshold"))
+    return written(merged, f"{out_dir or scratch_path(spark, 'stock')}/stock_rows")
 
 
 def stock_position_asof(spark: SparkSession, folder: str, cutoff: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstream.operators.records import one_per_seq
-from shelfstream.plans.delivery import delivery_batches_5min
+from shelfstream.plans.delivery import truck_batches
 from shelfstream.session import scratch_path
 from shelfstream.sources import avro_records as av
 from shelfstream.sources.sinks import write_new
@@ -29,7 +29,7 @@ def record_avro_roundtrip(spark: SparkSession, folder: str, out_dir: str | None
 def truck_batch_avro_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Export the 5-minute truck batches as DeliveryBatch records and return them as read back."""
     path = f"{out_dir or scratch_path(spark, 'avro-batches')}/batches"
-    batches = delivery_batches_5min(spark, folder)
+    batches = truck_batches(spark, folder)
     av.export_plain(batches.select(batches["batch_id"].alias("id"), "shop_id", batches["items"].alias("product_quantities")),
                     path, av.DELIVERY_BATCH)
     return av.import_plain(spark, path, av.DELIVERY_BATCH)

@@ -11,16 +11,22 @@ from shelfstream.operators import wordcount as wc
 from shelfstream.operators.records import one_per_seq
 from shelfstream.operators.upsert import current_counts, merge_slice, merged_up_to
 from shelfstream.session import scratch_path
-from shelfstream.sources.avro_records import WORD_COUNT, export_keyed
+from shelfstream.sources.avro_records import WORD_COUNT, export_keyed, import_keyed
 from shelfstream.sources.sinks import log_sample
 from shelfstream.sources.tables import read_table, read_text_lines, spread
 
 
-def word_count(spark: SparkSession, folder: str) -> DataFrame:
+def line_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every token over every text line."""
     return wc.word_counts(wc.token_rows(read_text_lines(spark, folder)))
 
 
+def word_count(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Occurrences of every token over every text line, published keyed by the word (``word_counts``)."""
+    path = publish_word_counts(spark, folder, f"{out_dir or scratch_path(spark, 'word-count')}/word_counts")
+    return import_keyed(spark, path, WORD_COUNT).select("word", "count")
+
+
 def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every token of every line with its 0-based position."""
     return wc.line_tokens(read_text_lines(spark, folder)).select("seq", "pos", "word")
@@ -35,7 +41,7 @@ def word_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_topk(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The k most frequent tokens with their rank."""
-    return wc.top_words(word_count(spark, folder), k)
+    return wc.top_words(line_word_counts(spark, folder), k)
 
 
 def word_count_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +71,7 @@ def heavy_hitter_words(spark: SparkSession, folder: str, support: float = 0.001)
     instead of growing without bound; the reported counts are exact, so they
     are within any error bound.
     """
-    counts = word_count(spark, folder)
+    counts = line_word_counts(spark, folder)
     total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
     return (counts.where(F.col("count") >= F.lit(support * total))
             .select("word", F.col("count").alias("estimate")))
@@ -141,5 +147,5 @@ def word_count_upsert(spark: SparkSession, folder: str, table_dir: str | None =
 
 def publish_word_counts(spark: SparkSession, folder: str, out: str) -> str:
     """Write the word counts as WordCountRecord values keyed by the word (Avro, a new path)."""
-    export_keyed(word_count(spark, folder), out, WORD_COUNT, "word")
+    export_keyed(line_word_counts(spark, folder), out, WORD_COUNT, "word")
     return out

@@ -26,6 +26,12 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("errorifexists").format(fmt).save(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new path and return it as read from there."""
+    write_new(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_increment(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one increment into ``path/increment=N``; a retried increment replaces only itself."""
     (df.withColumn(INCREMENT, F.lit(int(batch_id)).cast("long"))
@@ -43,6 +49,12 @@ class TableDispatch:
         write_increment(batches, self.path, batch_id)
 
 
+def dispatched(batches: DataFrame, path: str) -> DataFrame:
+    """Hand all batches to a dispatch table as one increment, and return them as read from there."""
+    TableDispatch(path)(batches, 0)
+    return batches.sparkSession.read.schema(batches.schema).parquet(path).select(*batches.columns)
+
+
 def log_sample(df: DataFrame, label: str, rows: int = 5) -> None:
     """Log a bounded sample of ``df`` (the debug tap)."""
     for row in df.limit(rows).collect():
