@@ -9,7 +9,7 @@ from shelfstream.functions.timecols import utc_day, window_start
 from shelfstream.functions.tokenize import explode_tokens, with_tokens
 from shelfstream.operators import wordcount as wc
 from shelfstream.operators.records import one_per_seq
-from shelfstream.operators.upsert import current_counts, merge_slice, merged_up_to
+from shelfstream.operators.upsert import current_counts, merge_slice, uncounted
 from shelfstream.session import scratch_path
 from shelfstream.sources.avro_records import WORD_COUNT, export_keyed, import_keyed
 from shelfstream.sources.sinks import log_sample
@@ -135,13 +135,13 @@ def word_count_upsert(spark: SparkSession, folder: str, table_dir: str | None =
                       slices: int = 4) -> DataFrame:
     """Merge the counts of lines that landed since the last run into a stored table, in seq-range slices.
 
-    The table remembers the highest ``seq`` it holds, so that a rerun counts only later lines.
+    The table remembers every ``seq`` it counts, so that a rerun adds each new line once, also one that lands late.
     """
     table_dir = table_dir or scratch_path(spark, "word-count-table")
-    lines = read_text_lines(spark, folder).where(F.col("seq") > merged_up_to(spark, table_dir))
-    for lo, hi in seq_slices(lines, slices):
+    lines = read_text_lines(spark, folder)
+    for lo, hi in seq_slices(uncounted(spark, table_dir, lines), slices):
         part = lines.where((F.col("seq") >= lo) & (F.col("seq") <= hi))
-        merge_slice(spark, table_dir, part, f"seq:{lo}-{hi}", hi)
+        merge_slice(spark, table_dir, part, f"seq:{lo}-{hi}")
     return current_counts(spark, table_dir)
 
 

@@ -39,3 +39,17 @@ def test_rerun_counts_only_later_lines(spark, tmp_path):
         assert counts == {"tick": 8, "tock": 8}
     counts = {r.word: r["count"] for r in word_count_upsert(spark, land(10), table).collect()}
     assert counts == {"tick": 10, "tock": 10}
+
+
+def test_late_lines_count_once(spark, tmp_path):
+    from shelfstream.plans.text import word_count, word_count_upsert
+
+    table = str(tmp_path / "counts")
+    # Lines made up for the test: 3 and 4 land after 9, then again as copies.
+    for run, seqs in enumerate([[1, 2, 8, 9], [1, 2, 8, 9, 3, 4], [1, 2, 8, 9, 3, 4, 4, 3, 5]]):
+        folder = f"{tmp_path}/{run}"
+        lines = [(i, None, None, f"tick w{i}") for i in seqs]
+        spark.createDataFrame(lines, SCHEMA).write.parquet(f"{folder}/text_lines.parquet")
+        got = {r.word: (r["count"], r.last_seq) for r in word_count_upsert(spark, folder, table).collect()}
+        assert {word: n for word, (n, _) in got.items()} == {r.word: r["count"] for r in word_count(spark, folder).collect()}
+        assert got["tick"] == (len(set(seqs)), 9)
