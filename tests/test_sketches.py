@@ -60,7 +60,7 @@ def test_quantity_quantiles_rank_error(spark, folder):
 
 
 def test_reorder_quantiles_rank_error(spark, folder):
-    _, rows = duck(folder, inventory_sql._BASE + "SELECT shop_id, list(reorder_quantity) FROM ledger "
+    _, rows = duck(folder, inventory_sql.LEDGER_CTE + "SELECT shop_id, list(reorder_quantity) FROM ledger "
                                                  "WHERE reorder_quantity IS NOT NULL GROUP BY shop_id")
     values = dict(rows)
     got = inventory.approx_reorder_quantity_quantiles(spark, folder).collect()
