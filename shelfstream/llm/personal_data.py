@@ -16,6 +16,9 @@ All of this runs inside Spark's own functions, without Python workers.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,9 +138,12 @@ def learn_instances(texts: DataFrame, found: DataFrame) -> DataFrame | None:
     links = reliable_checkpoint(
         found.select(F.explode("mentions").alias("m")).select("m.instance", "m.kind", F.explode(F.array_distinct("m.patterns")).alias("pattern"))
         .groupBy("pattern", "instance", "kind").agg(F.count("*").alias("n")))
+    # Even if all its unknown instances became known, a pattern needs enough of one kind.
+    chances = [(F.count_if(F.col("kind").isNull() | (F.col("kind") == kind)) >= SUPPORT)
+               & (F.sum(F.when(F.col("kind").isNull() | (F.col("kind") == kind), F.col("n"))) >= CONFIDENCE * F.sum("n")) for kind in range(len(KINDS))]
     able = reliable_checkpoint(links.groupBy("pattern").agg(
-        F.count("kind").alias("known"), F.sum("n").alias("n"), F.count_if(F.col("kind").isNull()).alias("unknown"))
-        .filter((F.col("known") >= SUPPORT) & (F.col("unknown") > 0)))
+        F.sum("n").alias("n"), F.count_if(F.col("kind").isNull()).alias("unknown"), reduce(or_, chances).alias("able"))
+        .filter(F.col("able") & (F.col("unknown") > 0)))
     if able.isEmpty():
         return None
     # A pattern that mostly precedes other words can never be confident.
