@@ -13,6 +13,7 @@ usual byte-level and word-end BPE vocabularies.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import sys
@@ -24,7 +25,8 @@ import numpy as np
 
 #: Characters with the Unicode property White_Space, as in a regular expression's class.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Pieces that a worker process keeps, and the longest piece worth keeping: together they bound it to some 200 MB.
+#: Pieces that a worker process keeps before it starts anew, and the longest piece worth keeping: together they bound
+#: it to some 200 MB.  Most pieces never recur, and the frequent ones are soon learned again.
 MAX_PIECES, MAX_PIECE_CHARS = 1_000_000, 48
 #: New words that are encoded in one call.
 JOINED_WORDS = 100
@@ -52,7 +54,7 @@ class Pieces(dict):
 
     def __missing__(self, piece: str):
         found = self.encode(self.before + piece)
-        if len(self) < MAX_PIECES and len(piece) <= MAX_PIECE_CHARS:
+        if len(piece) <= MAX_PIECE_CHARS:
             self[piece] = found
         return found
 
@@ -61,12 +63,15 @@ class TextEncoder:
     """Looks up the pieces of a text; ``encode``, a :class:`PieceTokenizer`, gives what is wanted of a piece's ids."""
 
     def __init__(self, encode, known=()):
-        self.after_space = Pieces(self.by_parts, " ", known)
-        self.whole = Pieces(self.by_parts, "")
-        self.encode = encode
+        self.encode, self.known = encode, known
+        self.start_anew()
         self.wide_gap = re.compile(f"[{WHITE}] ").search
         self.split = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
 
+    def start_anew(self) -> None:
+        self.after_space = Pieces(self.by_parts, " ", self.known)
+        self.whole = Pieces(self.by_parts, "")
+
     def learn(self, pieces: set[str]) -> None:
         """Encode the words that new pieces, each after a space, consist of or begin with, then put the latter together."""
         known, words, longer = self.after_space, set(), []
@@ -77,13 +82,11 @@ class TextEncoder:
                     longer.append((piece, part.end() - 1))
                     piece = piece[:part.end() - 1]
                 words.add(piece)
-        room = max(0, MAX_PIECES - len(known) - len(longer))
-        new = list(filterfalse(known.__contains__, " ".join(words).split()))[:room]
+        new = list(filterfalse(known.__contains__, " ".join(words).split()))
         for at in range(0, len(new), JOINED_WORDS):
             some = new[at:at + JOINED_WORDS]
             known.update(zip(some, self.encode.words(some), strict=True))
-        if room:
-            known.update([(piece, known[piece[:end]] + self.whole[piece[end:]]) for piece, end in longer])
+        known.update([(piece, known[piece[:end]] + self.whole[piece[end:]]) for piece, end in longer])
 
     def by_parts(self, piece: str):
         """The value of a new piece, from those of its parts when it has several."""
@@ -97,6 +100,8 @@ class TextEncoder:
         """One value per piece, in order; none for a null or empty text."""
         if not text:
             return []
+        if len(self.after_space) + len(self.whole) > MAX_PIECES + len(self.known):
+            self.start_anew()
         if self.wide_gap(text):
             return list(map(self.whole.__getitem__, self.split(text)))
         first, *rest = text.split(" ")
@@ -150,6 +155,12 @@ def worker_encoder(name: str, make) -> TextEncoder:
     return kept[name]
 
 
+def free_encoders() -> None:
+    """Give back the memory of the worker process's encoders; tasks that don't tokenize call this when they need much."""
+    if sys.modules.pop("_text_encoders", None):
+        gc.collect()
+
+
 def ids_encoder(path: str) -> TextEncoder:
     """The encoder that gives the ids of a tokenizer file's pieces."""
     return worker_encoder(f"ids {path}", lambda: TextEncoder(PieceTokenizer(path)))

@@ -31,19 +31,21 @@ ESCAPE = 15
 #: The first number too large for each selector, and the most ids per word for numbers below each limit and above all.
 LIMITS = np.array([1 << 60 // count for count in COUNTS], np.uint64)
 ROOM = np.array([*COUNTS, 0], np.int8)
+#: The same for each number of up to 16 bits, to be looked up.
+ROOM_OF_SMALL = ROOM[np.searchsorted(LIMITS, np.arange(1 << 16, dtype=np.uint64), side="right")]
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 65_536
 
 
 def pack_words(ids: np.ndarray) -> np.ndarray:
     """Pack unsigned integers of up to 64 bits into words, each taking the most ids that fit."""
-    ids = ids.astype(np.uint64)
     n = len(ids)
     if not n:
         return np.zeros(0, np.uint64)
-    padded = np.concatenate([ids, np.zeros(COUNTS[0], np.uint64)])
-    fewest = ROOM[np.searchsorted(LIMITS, padded, side="right")]  # over the next `reach` ids: the most per word that all allow
-    take, reach = np.zeros(n, np.int8), 1  # ids that the word starting here holds; 0: escape
+    padded = np.concatenate([ids.astype(np.uint64), np.zeros(COUNTS[0], np.uint64)])
+    # Over the next `reach` ids: the most per word that all allow.
+    fewest = ROOM_OF_SMALL[padded] if ids.max() < len(ROOM_OF_SMALL) else ROOM[np.searchsorted(LIMITS, padded, side="right")]
+    take, reach = np.zeros(n, np.uint8), 1  # ids that the word starting here holds; 0: escape
     for count in sorted(COUNTS):
         while reach < count:  # joining two overlapping stretches gives one of up to twice the length
             step = min(reach, count - reach)
@@ -53,7 +55,7 @@ def pack_words(ids: np.ndarray) -> np.ndarray:
         if not fits.any():
             break
         take[fits] = count
-    starts, at, steps = [], 0, np.maximum(take, 1).tolist()
+    starts, at, steps = [], 0, np.maximum(take, 1).tobytes()
     while at < n:
         starts.append(at)
         at += steps[at]
@@ -62,14 +64,15 @@ def pack_words(ids: np.ndarray) -> np.ndarray:
     place = np.arange(len(starts)) + np.cumsum(kinds == 0) - (kinds == 0)
     words = np.zeros(len(starts) + int((kinds == 0).sum()), np.uint64)
     for selector, count in enumerate(COUNTS, 1):
-        mine = kinds == count
-        if mine.any():
-            shifts = (np.arange(count) * (60 // count)).astype(np.uint64)
-            values = padded[starts[mine][:, None] + np.arange(count)] << shifts
-            words[place[mine]] = np.bitwise_or.reduce(values, axis=1) | np.uint64(selector << 60)
+        mine = np.flatnonzero(kinds == count)
+        if len(mine):
+            first, packed = starts[mine], np.uint64(selector << 60)
+            for i in range(count):
+                packed = packed | padded[first + i] << np.uint64(i * (60 // count))
+            words[place[mine]] = packed
     escaped = kinds == 0
     words[place[escaped]] = np.uint64(ESCAPE << 60)
-    words[place[escaped] + 1] = ids[starts[escaped]]
+    words[place[escaped] + 1] = padded[starts[escaped]]
     return words
 
 
