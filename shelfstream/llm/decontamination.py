@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.llm.workers import releasing
 from shelfstream.llm.words import words_of
 from shelfstream.sources.tables import table_path
 
@@ -144,7 +145,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, t
         numbers, groups = build_groups([words_of(r.text) for r in own], window)
         rank_windows(docs.select(F.col(text)), numbers, groups)
         shared = spark.sparkContext.broadcast((numbers, [vars(g) for g in groups], [r.item_id for r in own]))
-        marked = marked.mapInArrow(marker(shared, text), schema)
+        marked = marked.mapInArrow(releasing(marker(shared, text)), schema)
     return marked
 
 
@@ -170,7 +171,7 @@ def rank_windows(texts: DataFrame, numbers: dict, groups: list[Group]) -> None:
 
     counts = {s: np.zeros(len(t), np.int64) for s, t in tables.items()}
     if tables:
-        for row in (texts.mapInArrow(count, "size int, entry long, n long")
+        for row in (texts.mapInArrow(releasing(count), "size int, entry long, n long")
                     .groupBy("size", "entry").agg(F.sum("n").alias("n")).collect()):  # as many rows as the block has shingles
             counts[row["size"]][row.entry] = row.n
     for group in groups:

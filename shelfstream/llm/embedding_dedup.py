@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.llm.components import components
+from shelfstream.llm.components import components, look_up
 from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import table_path
 
@@ -31,19 +31,19 @@ BLOCK, MAX_BLOCKS = 1_024, 20_000
 
 
 def usable_vectors(vectors: DataFrame, key: str, vector: str, label: str) -> DataFrame:
-    """(vec_id, label, vector as 64-bit floats, copy): rows that can be linked; ``copy`` is a digest of the vector."""
+    """(vec_id, label, vector as 64-bit floats, copy), one row each; ``copy`` is a digest of the vector.
+
+    Both are null if the row can't be linked.
+    """
     def encode(batches):
         for batch in batches:
-            ids, labels, found = [], [], []
-            for i, values, group in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found = [None] * batch.num_rows
+            for row, (values, group) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)):
                 if values and group is not None and None not in values:
                     array = np.array(values, np.float64)
                     if np.isfinite(array).all() and array.any():
-                        ids.append(i)
-                        labels.append(group)
-                        found.append((array + 0.0).astype("<f8").tobytes())  # + 0.0 makes -0.0 a plain zero
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(labels, pa.int64()), pa.array(found, pa.binary())], ["vec_id", "label", "vector"])
+                        found[row] = (array + 0.0).astype("<f8").tobytes()  # + 0.0 makes -0.0 a plain zero
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.binary())], ["vec_id", "label", "vector"])
 
     return (vectors.select(F.col(key).cast("long"), F.col(vector), F.col(label).cast("long"))
             .mapInArrow(encode, "vec_id long, label long, vector binary").withColumn("copy", F.unhex(F.md5("vector"))))
@@ -196,6 +196,18 @@ def link_blocks(blocks: DataFrame, cosine: float, epsilon: float) -> DataFrame:
             .select("a", "b").mapInArrow(join, "node long, root long, links long"))
 
 
+def number_vectors(distinct: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``distinct`` with a ``vec_id`` that no two vectors share, in the same order.
+
+    If that takes new numbers, they come with a table (component_id, name) of the ids that they stand for.
+    """
+    if distinct.groupBy("vec_id").count().filter("count > 1").isEmpty():
+        return distinct, None
+    numbered = reliable_checkpoint(distinct.withColumnRenamed("vec_id", "name").repartitionByRange("name")
+                                   .sortWithinPartitions("name", "label", "copy").withColumn("vec_id", F.monotonically_increasing_id()))
+    return numbered, numbered.select(F.col("vec_id").alias("component_id"), "name")
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, key: str = "vec_id",
                            vector: str = "embedding", label: str = "label") -> DataFrame:
     """Per row of ``vectors``: vec_id, n_links, component_id and kept.
@@ -208,22 +220,23 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, key: str =
     """
     epsilon = float(np.sqrt(2 - 2 * cosine)) * 1.000001
     usable = reliable_checkpoint(usable_vectors(vectors, key, vector, label))
-    distinct = reliable_checkpoint(usable.groupBy("label", "copy").agg(
+    distinct = reliable_checkpoint(usable.filter("copy is not null").groupBy("label", "copy").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+    nodes, named = number_vectors(distinct)
     n = distinct.count()
     partitions = max(1, min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n // BLOCK)))
     blocks = reliable_checkpoint(cut_blocks(
-        grid_cells(distinct, principal_axes(distinct), epsilon), max(BLOCK, -(-n // MAX_BLOCKS)), partitions))
+        grid_cells(nodes, principal_axes(nodes), epsilon), max(BLOCK, -(-n // MAX_BLOCKS)), partitions))
     links = reliable_checkpoint(link_blocks(blocks, cosine, epsilon))
-    linked = (distinct.select("label", "copy", "vec_id", "copies")
-              .join(links.groupBy(F.col("node").alias("vec_id")).agg(F.sum("links").alias("links")), "vec_id", "left")
-              .join(components(links).withColumnRenamed("node", "vec_id"), "vec_id", "left")
-              .select("label", "copy", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                      F.coalesce("root", "vec_id").alias("component_id")))
-    found = usable.select("vec_id", "label", "copy").join(linked, ["label", "copy"]).select(
-        F.col("vec_id").alias("found_id"), "n_links", "component_id").distinct()
-    own = F.col(key).cast("long")
-    return vectors.select(own.alias("vec_id")).join(found, F.col("vec_id") == F.col("found_id"), "left").select(
+    linked = (nodes.select("label", "copy", F.col("vec_id").alias("node"), "copies")
+              .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+              .join(components(links), "node", "left")
+              .select("label", "copy", "node", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+                      F.coalesce("root", "node").alias("component_id")))
+    if named is not None:
+        linked = look_up(linked, named, "component_id", spread_by="node").withColumn("component_id", F.col("name"))
+    linked = linked.drop("node", "name")
+    return usable.select("vec_id", "label", "copy").join(linked, ["label", "copy"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
         (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))

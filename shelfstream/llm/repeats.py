@@ -28,13 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.llm.pieces import free_encoders
+from shelfstream.llm.workers import releasing
 from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import table_path
 
 #: Bytes of a repeated string, and of an anchor.
 LENGTH, ANCHOR = 100, 48
-#: Bytes of text that a task handles at a time, which bounds its memory to some 200 MB; a longer text is handled alone.
-CHUNK = 2_000_000
+#: Bytes of text that a task handles at a time, which bounds its memory to some 100 MB; a longer text is handled alone.
+CHUNK = 1_000_000
 BASE = 0x9E3779B97F4A7C15 | 5
 RARE, SAME, SORT = 0, 1, 2  # stretches: to be compared with others; settled as a repeat; to have its windows sorted
 
@@ -169,6 +171,7 @@ ROW, SPAN = "key long, content long, doc_id long, place long", "doc_id long, sta
 def find_stretches(docs: DataFrame, length: int) -> DataFrame:
     """Stretches of every text as rows (key, content, doc_id, place), repeats within a task merged."""
     def find(batches):
+        free_encoders()
         for ids, _, codes, ends in read_chunks(batches):
             if len(codes) < length:
                 continue
@@ -203,7 +206,7 @@ def find_stretches(docs: DataFrame, length: int) -> DataFrame:
                     (content[pick].view(np.int64), np.zeros(len(gone[0]), np.int64)), (doc[pick], gone[0]),
                     (place(begin[pick], sizes, kinds), place(*gone[1:], SAME)))], ["key", "content", "doc_id", "place"])
 
-    return docs.mapInArrow(find, ROW)
+    return docs.mapInArrow(releasing(find), ROW)
 
 
 def settle_stretches(found: DataFrame) -> DataFrame:
@@ -230,7 +233,7 @@ def settle_stretches(found: DataFrame) -> DataFrame:
         gone = merge_spans(doc[same], start[same], size[same])
         yield write_spans(*gone, np.full(len(gone[0]), SAME))
 
-    return found.repartition("key").mapInArrow(settle, SPAN + ", kind long")
+    return found.repartition("key").mapInArrow(releasing(settle), SPAN + ", kind long")
 
 
 def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
@@ -316,7 +319,7 @@ def sort_windows(texts: DataFrame, length: int) -> DataFrame:
                     (key, mix(gone[0].astype(np.uint64)).view(np.int64)), (content, np.zeros(len(gone[0]), np.int64)),
                     (doc, gone[0]), (place(start, 0, RARE), place(*gone[1:], SAME)))], ["key", "content", "doc_id", "place"])
 
-    return texts.mapInArrow(find, ROW)
+    return texts.mapInArrow(releasing(find), ROW)
 
 
 def settle_windows(windows: DataFrame, length: int) -> DataFrame:
@@ -331,18 +334,35 @@ def settle_windows(windows: DataFrame, length: int) -> DataFrame:
         size[later], kind[later] = length, SAME
         yield write_spans(*merge_spans(*(x[kind == SAME] for x in (doc, start, size))))
 
-    return windows.repartition("key").mapInArrow(settle, SPAN)
+    return windows.repartition("key").mapInArrow(releasing(settle), SPAN)
+
+
+def number_documents(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that has one number for each document, in the order of their ids.
+
+    That is ``doc_id`` itself unless an id occurs twice.
+    """
+    if docs.groupBy(doc_id).count().filter("count > 1").isEmpty():
+        return docs, doc_id
+    digest, number = "_digest", "_number"
+    docs = docs.withColumn(digest, F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    numbers = reliable_checkpoint(docs.select(doc_id, digest).distinct().repartitionByRange(doc_id, digest)
+                                  .sortWithinPartitions(doc_id, digest).withColumn(number, F.monotonically_increasing_id()))
+    return docs.join(numbers, [doc_id, digest]), number
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: document (all its columns) and spans, (start, size) in bytes, that cover all repeats.
 
     Spans may touch or overlap; null means none, as for null and short texts.
-    Rows without an id are neither searched nor compared with.  Ids are integers
-    that name one row each; of rows with one id, what repeats in any is marked in all.
+    Rows without an id, an integer, are neither searched nor compared with.  Rows that
+    are equal in id and text count as one document, so that none loses its text to the
+    other; different texts with one id count as documents that follow each other.
     """
-    own = docs.filter(docs[doc_id].isNotNull())
-    plain = own.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    own, number = number_documents(docs.filter(docs[doc_id].isNotNull()), doc_id, text)
+    plain = own.select(F.col(number).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    if number != doc_id:
+        plain = plain.dropDuplicates(["doc_id"])
     found = reliable_checkpoint(settle_stretches(find_stretches(plain, length)))
     runs = F.collect_list(F.struct("start", "size"))
     to_sort = found.filter(F.col("kind") == SORT).groupBy("doc_id").agg(runs.alias("runs"))
@@ -353,7 +373,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     def document(frame):
         return F.struct(*(frame[c] for c in docs.columns)).alias("document")
 
-    marked = own.join(spans, own[doc_id].cast("long") == F.col("of_id"), "left").select(
+    marked = own.join(spans, own[number].cast("long") == F.col("of_id"), "left").select(
         document(own), F.col("found_spans").alias("spans"))
     other = docs.filter(docs[doc_id].isNull())
     return marked.unionAll(other.select(document(other), F.lit(None).cast(marked.schema["spans"].dataType).alias("spans")))
@@ -389,7 +409,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.string())], ["document", "kept"])
 
     kind = found.schema["document"].dataType.simpleString()
-    return found.mapInArrow(cut, f"document {kind}, kept string").select(
+    return found.mapInArrow(releasing(cut), f"document {kind}, kept string").select(
         *(F.col("kept").alias(c) if c == text else F.col("document")[c].alias(c) for c in docs.columns))
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfstream.llm.components import components, look_up, trees
+from shelfstream.llm.pieces import free_encoders
+from shelfstream.llm.workers import releasing
 from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import table_path
 
@@ -71,6 +73,7 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def fingerprints(docs: DataFrame, words: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id and its fingerprint as a signed long."""
     def compute(batches):
+        free_encoders()
         for batch in batches:
             hashes, counts = [], []
             for value in batch.column(1).to_pylist():
@@ -81,7 +84,7 @@ def fingerprints(docs: DataFrame, words: int, doc_id: str = "doc_id", text: str
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id), F.col(text)).mapInArrow(compute, f"doc_id {kind}, bits long")
+    return docs.select(F.col(doc_id), F.col(text)).mapInArrow(releasing(compute), f"doc_id {kind}, bits long")
 
 
 def flips(width: int, most: int, within: int) -> np.ndarray:
@@ -154,10 +157,10 @@ def link_fingerprints(distinct: DataFrame) -> DataFrame:
     row = "key long, near boolean, bits long"
     halves, ball = flips(32, 1, 32), flips(64, 2, 32)
     candidates = reliable_checkpoint(
-        distinct.mapInArrow(lambda b: _emit(b, halves, _half_keys), row)
-        .repartition("key").mapInArrow(_with_partner, "bits long").distinct())
-    return (candidates.mapInArrow(lambda b: _emit(b, ball, _whole_keys), row)
-            .repartition("key").mapInArrow(_links, "node long, root long"))
+        distinct.mapInArrow(releasing(lambda b: _emit(b, halves, _half_keys)), row)
+        .repartition("key").mapInArrow(releasing(_with_partner), "bits long").distinct())
+    return (candidates.mapInArrow(releasing(lambda b: _emit(b, ball, _whole_keys)), row)
+            .repartition("key").mapInArrow(releasing(_links), "node long, root long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

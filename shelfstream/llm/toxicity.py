@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.llm.pieces import free_encoders
 from shelfstream.llm.words import words_of
+from shelfstream.llm.workers import releasing
 from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import table_path
 
@@ -100,7 +102,7 @@ def learn_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
             words = [sorted(features_of(t)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.binary()))], ["toxic", "words"])
 
-    read = reliable_checkpoint(texts.select("toxic", "text").mapInArrow(read_features, "toxic int, words array<binary>"))
+    read = reliable_checkpoint(texts.select("toxic", "text").mapInArrow(releasing(read_features), "toxic int, words array<binary>"))
     n = {r.toxic: r.n for r in read.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(n) < 2:
         return None
@@ -140,6 +142,7 @@ def grade(docs: DataFrame, model: SeverityModel | None, text: str = "text") -> D
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # FEATURES words at most
 
     def judge(batches):
+        free_encoders()
         model = SeverityModel(**shared.value)
         for batch in batches:
             reach = [model.reach(t) for t in pa.compute.struct_field(batch.column(0), text).to_pylist()]
@@ -147,7 +150,7 @@ def grade(docs: DataFrame, model: SeverityModel | None, text: str = "text") -> D
                 [batch.column(0), pa.array([float(r.sum()) for r in reach], pa.float64()),
                  pa.array([bool(r[0] >= 0.5) for r in reach], pa.bool_())], ["document", "severity", "toxic"])
 
-    return document.mapInArrow(judge, f"document {document.schema['document'].dataType.simpleString()}, severity double, toxic boolean")
+    return document.mapInArrow(releasing(judge), f"document {document.schema['document'].dataType.simpleString()}, severity double, toxic boolean")
 
 
 def graded_documents(spark, folder: str) -> DataFrame:

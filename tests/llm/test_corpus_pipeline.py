@@ -14,6 +14,13 @@ def test_stages_keep_the_columns_and_drop_only_what_they_should(spark, sf001):
     assert packed.select("doc_id").distinct().count() == before
 
 
+def test_the_whole_run_packs_documents_into_full_sequences(spark, sf0001):
+    packed = corpus_pipeline.run(spark, sf0001)
+    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("used"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert sequences.filter("used != end or used > 2048").isEmpty()
+    assert 0 < packed.select("doc_id").distinct().count() < spark.read.parquet(f"{sf0001}/documents.parquet").count()
+
+
 def test_stages_take_odd_rows(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     some = docs.limit(60)

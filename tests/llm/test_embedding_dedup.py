@@ -34,5 +34,11 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_with_one_id_have_a_row_each(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.1], 0), (2, [1.0, 0.1], 0), (3, None, 0)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(tuple(r)[:3] for r in found) == [(1, 0, 1), (1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3)]
+
+
 def test_all_embeddings(spark, sf0001):
     assert embedding_near_duplicates(spark, sf0001).count() == spark.read.parquet(f"{sf0001}/embeddings.parquet").count()

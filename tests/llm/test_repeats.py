@@ -61,6 +61,16 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_rows_with_one_id_keep_their_text(spark):
+    rng = np.random.default_rng(3)
+    passage, other = ("".join(rng.choice(list("abcdefgh"), 60)) for _ in range(2))
+    rows = [(5, passage), (5, passage), (7, other), (7, other + "longer"), (9, "new " + passage)]
+    found = sorted(tuple(r) for r in remove_repeats(spark.createDataFrame(rows, "doc_id int, text string").repartition(3), 40).collect())
+    assert found[:2] == rows[:2] and found[4] == (9, "new ")
+    # Of two different texts with one id, the common passage stays in one.
+    assert sorted(len(text) for _, text in found[2:4]) in ([0, 66], [6, 60])
+
+
 def test_characters_are_never_split():
     assert without_spans("aéb", [{"start": 0, "size": 2}]) == "éb"
     assert without_spans("aéb", [{"start": 1, "size": 2}]) == "ab"
