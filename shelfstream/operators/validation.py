@@ -49,7 +49,9 @@ def require_unique_stock_keys(stock: DataFrame, show: int = 20) -> None:
     found = dups.limit(show).collect()
     if found:
         names = ", ".join(f"({r.shop_id}, {r.product_id}) ids {list(r.ids)}" for r in found)
-        raise DuplicateStockKeys(f"stock table has duplicated (shop_id, product_id): {names}")
+        count = dups.count()
+        more = f", and {count - len(found)} more" if count > len(found) else ""
+        raise DuplicateStockKeys(f"stock table has {count} duplicated (shop_id, product_id): {names}{more}")
 
 
 MISSING_FIELD = "missing_field"

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators import replenishment as rp
+from shelfstream.operators.records import one_per_seq
 from shelfstream.session import reliable_checkpoint, scratch_path
 from shelfstream.sources.avro_records import TRANSACTION, framed
+from shelfstream.sources.framed_records import unframed
 from shelfstream.sources.json_ingest import accepted_sales, parse_posts, rejected_bodies
 from shelfstream.sources.sinks import write_increment, write_new, written
-from shelfstream.sources.tables import read_posts, read_stock, spread
+from shelfstream.sources.tables import read_posts, read_sale_capture, read_stock, spread
 
 
 def ingest_posts(posts: DataFrame, out_dir: str, *keep: str) -> DataFrame:
@@ -50,6 +52,21 @@ def posted_sales_publish(spark: SparkSession, folder: str, topic: str | None = N
     return spark.read.parquet(topic).select("seq", "key", "value")
 
 
+def captured_sales_ingest(spark: SparkSession, folder: str, out_dir: str | None = None, schema_id: int = 1) -> DataFrame:
+    """Sales from a broker's capture of their topic, each once, decoded from framed binary records.
+
+    Everything else is written to ``rejected_records`` under ``out_dir``, with its
+    partition, offset and value and the reason.
+    """
+    out_dir = out_dir or scratch_path(spark, "captured-sales")
+    records = one_per_seq(read_sale_capture(spark, folder), "seq", "ts", "partition", "offset", "value")
+    read = written(unframed(records.withColumn("raw", F.col("value")), TRANSACTION, schema_id)
+                   .withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))), f"{out_dir}/records")
+    write_new(read.where("reason is not null").select("seq", "ts", "partition", "offset", F.col("raw").alias("value"), "reason"),
+              f"{out_dir}/rejected_records")
+    return read.where("reason is null").drop("reason", "raw")
+
+
 def posted_sales_replenishment(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Posted bodies through ingest and the stock ledger: one row per applied sale.
 

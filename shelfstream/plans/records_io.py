@@ -8,7 +8,7 @@ from shelfstream.operators.records import one_per_seq
 from shelfstream.plans.delivery import truck_batches
 from shelfstream.session import scratch_path
 from shelfstream.sources import avro_records as av
-from shelfstream.sources.sinks import write_new
+from shelfstream.sources.sinks import write_new, written
 from shelfstream.sources.tables import read_deliveries, read_sales
 
 
@@ -35,6 +35,14 @@ def truck_batch_avro_roundtrip(spark: SparkSession, folder: str, out_dir: str |
     return av.import_plain(spark, path, av.DELIVERY_BATCH)
 
 
+def complete_batches(batches: DataFrame, path: str) -> DataFrame:
+    """Write truck batches (id, shop_id, product_quantities) with schema defaults in place of absent fields.
+
+    All fields of a batch have a default, so none is rejected.
+    """
+    return written(av.fill_defaults(batches, av.DELIVERY_BATCH).drop("missing_field"), path)
+
+
 def complete_deliveries(deliveries: DataFrame, quarantine: str) -> DataFrame:
     """Delivery records with schema defaults in place of absent fields.
 

@@ -73,3 +73,12 @@ SELECT key, word, count FROM ranked WHERE rn = 1 AND NOT (word IS NULL AND count
 """
 
 WORD_COUNT_UPSERT_SQL = _TOKENS + "SELECT word, count(*) AS count, max(seq) AS last_seq FROM toks GROUP BY word"
+
+WORD_COUNT_TOPIC_REPAIR_SQL = _TOKENS + """
+, counts AS (SELECT word, count(*) AS count FROM toks GROUP BY word),
+ranked AS (
+  SELECT key, word, count, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM word_count_log WHERE key IS NOT NULL),
+state AS (SELECT key, word, count FROM ranked WHERE rn = 1 AND NOT (word IS NULL AND count IS NULL))
+SELECT coalesce(c.word, s.key) AS key, c.word, c.count FROM counts c FULL JOIN state s ON s.key = c.word
+WHERE c.word IS NULL OR s.key IS NULL OR s.word IS DISTINCT FROM c.word OR s.count IS DISTINCT FROM c.count
+"""

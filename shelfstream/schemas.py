@@ -71,6 +71,14 @@ POSTED_BODIES = T.StructType([
     T.StructField("body", T.StringType(), True),
 ])
 
+SALE_CAPTURE = T.StructType(_ENVELOPE + [
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("offset", T.LongType(), True),
+    T.StructField("value", T.BinaryType(), True),
+])
+STOCK_CHANGES = T.StructType(_ENVELOPE + [T.StructField("sale_seq", T.LongType(), True)]
+                             + _nullable(STOCK) + [T.StructField("removed", T.BooleanType(), True)])
+
 # Output schemas shared by several jobs.
 LEDGER_COLUMNS = ["seq", "ts", "transaction_id", "shop_id", "product_id", "quantity",
                   "stock_before", "stock_after", "reorder_quantity"]

@@ -75,6 +75,11 @@ _NESTED = {"product_quantities": ("array<struct<productId:bigint,quantity:int>>"
                                   "array<struct<product_id:bigint,quantity:int>>")}
 
 
+def column_names(record: dict) -> dict[str, str]:
+    """Avro field name -> snake_case column."""
+    return {avro: col for col, avro in _FIELDS[record["name"]]}
+
+
 def _value(record: dict) -> Column:
     """The record as a struct with its Avro field names, from snake_case columns."""
     return F.struct(*[(F.col(col).cast(_NESTED[col][0]) if col in _NESTED else F.col(col)).alias(avro)
@@ -93,7 +98,7 @@ def fill_defaults(df: DataFrame, record: dict) -> DataFrame:
     Adds ``missing_field``: the first absent field that has no default, by its
     column name, or null for a complete record.
     """
-    names = {avro: col for col, avro in _FIELDS[record["name"]]}
+    names = column_names(record)
     required, filled = [], {}
     for field in record["fields"]:
         col = names[field["name"]]

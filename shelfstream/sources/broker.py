@@ -1,38 +1,38 @@
 """Consuming the sales topic from a live message broker.
 
-Records on the broker are framed for a schema registry: one magic byte, a
-four-byte schema id, then the Avro binary of a Transaction.  The frame header
-is cut off and the rest decoded with ``from_avro`` under the fixed schema; the
-partition offset stands in for the arrival position.  This needs the Kafka
-and Avro connector packages on the cluster (``spark-sql-kafka``,
-``spark-avro``).
+Values are framed for a schema registry and decoded as in recorded captures of the
+topic.  An offset names a record within its partition only, so the arrival position
+is made of both.  This needs the Kafka connector package (``spark-sql-kafka``) on
+the cluster.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.sources.avro_records import TRANSACTION
+from shelfstream.sources.framed_records import unframed
+
+#: Bits of an arrival position that hold the partition: topics have up to 4,096.
+PARTITION_BITS = 12
+
 
-FRAME_HEADER_BYTES = 5
+def with_position(records: DataFrame) -> DataFrame:
+    """Add ``seq``: unique in the topic, and ascending with the offset in every partition."""
+    return records.withColumn("seq", F.shiftleft("offset", PARTITION_BITS).bitwiseOR(F.col("partition").cast("long")))
 
 
 def read_sales_topic(spark: SparkSession, bootstrap: str, topic: str,
-                     starting_offsets: str = "earliest") -> DataFrame:
-    """Stream the sales topic as seq, ts, key, id, shop_id, product_id, quantity, price."""
-    from pyspark.sql.avro.functions import from_avro
+                     starting_offsets: str = "earliest", schema_id: int = 1) -> DataFrame:
+    """Stream the topic as seq, ts, key, reason, id, shop_id, product_id, quantity, price.
 
+    ``reason`` says why a record holds no sale and is null for sales.
+    """
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap)
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
-    body = F.expr(f"substring(value, {FRAME_HEADER_BYTES + 1})")
-    rec = from_avro(body, json.dumps(TRANSACTION))
-    return raw.select(
-        F.col("offset").alias("seq"), F.col("timestamp").alias("ts"), F.col("key").cast("string").alias("key"),
-        rec["id"].alias("id"), rec["shopId"].alias("shop_id"), rec["productId"].alias("product_id"),
-        rec["quantity"].alias("quantity"), rec["price"].alias("price"))
+    records = with_position(raw).select("seq", F.col("timestamp").alias("ts"), F.col("key").cast("string").alias("key"), "value")
+    return unframed(records, TRANSACTION, schema_id)

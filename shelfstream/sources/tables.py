@@ -50,6 +50,16 @@ def read_word_count_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "word_count_log", schemas.WORD_COUNT_TOPIC)
 
 
+def read_sale_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales topic as a broker holds it: seq, ts, key, partition, offset, value."""
+    return read_table(spark, folder, "sale_capture", schemas.SALE_CAPTURE)
+
+
+def read_stock_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes to the stock table, each placed after the sale ``sale_seq``."""
+    return read_table(spark, folder, "stock_changes", schemas.STOCK_CHANGES)
+
+
 def read_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw posted sale bodies: seq, received_at, body."""
     return read_table(spark, folder, "txn_posts", schemas.POSTED_BODIES)

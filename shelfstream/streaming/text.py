@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfstream import schemas
 from shelfstream.functions.tokenize import explode_tokens, with_tokens
 from shelfstream.sources.sinks import write_increment
-from shelfstream.streaming.common import one_per_seq, read_topic, run_available, use_rocksdb_state
+from shelfstream.streaming.common import read_topic, run_available, run_new_records, use_rocksdb_state
 
 
 def word_count_updates(lines: DataFrame) -> DataFrame:
@@ -26,8 +26,10 @@ def run_word_count_stream(spark: SparkSession, landing: str, out_dir: str,
     a word (largest ``increment``) is its current total.
     """
     use_rocksdb_state(spark)
-    paths = {"checkpoint": f"{out_dir}/checkpoint", "updates": f"{out_dir}/updates"}
-    lines = one_per_seq(read_topic(spark, landing, schemas.TEXT_TOPIC, files_per_trigger))
+    paths = {"checkpoint": f"{out_dir}/checkpoint", "lines": f"{out_dir}/lines", "updates": f"{out_dir}/updates"}
+    run_new_records(spark, landing, schemas.TEXT_TOPIC, f"{out_dir}/new_lines", lambda df, b: write_increment(df, paths["lines"], b),
+                    files_per_trigger, state_partitions)
+    lines = read_topic(spark, paths["lines"], schemas.TEXT_TOPIC)
     writer = (word_count_updates(lines).writeStream.outputMode("update")
               .foreachBatch(lambda df, b: write_increment(df, paths["updates"], b)))
     run_available(writer, paths["checkpoint"], state_partitions=state_partitions)

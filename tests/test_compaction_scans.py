@@ -46,3 +46,11 @@ def test_spread_only_small_scans(spark):
     assert spread(one).rdd.getNumPartitions() == cores
     many = spark.range(0, 100, 1, cores * 2)
     assert spread(many).rdd.getNumPartitions() == cores * 2
+
+
+def test_a_repaired_topic_needs_no_second_repair(spark, sf0001, tmp_path):
+    from shelfstream.plans.compaction import word_count_topic_repair
+
+    topic = str(tmp_path / "repairs")
+    assert word_count_topic_repair(spark, sf0001, topic).count() > 100
+    assert word_count_topic_repair(spark, sf0001, topic).count() == 0

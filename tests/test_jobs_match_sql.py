@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same
 from shelfstream.plans import compaction, delivery, delivery_sql, ingest, ingest_sql, inventory, inventory_sql
-from shelfstream.plans import sales, sales_sql, shipments, shipments_sql, text, text_sql
+from shelfstream.plans import sales, sales_sql, shipments, shipments_sql, stock_levels, stock_levels_sql, text, text_sql
 
 CASES = {
     "ledger": (inventory.ledger, inventory_sql.LEDGER_SQL),
@@ -43,6 +43,8 @@ CASES = {
     "documents": (text.documents_word_count, text_sql.DOCUMENTS_WORD_COUNT_SQL),
     "documents_changelog": (text.documents_word_count_changelog, text_sql.DOCUMENTS_WORD_COUNT_CHANGELOG_SQL),
     "latest_count": (compaction.latest_count_per_word, text_sql.LATEST_COUNT_PER_WORD_SQL),
+    "topic_repair": (compaction.word_count_topic_repair, text_sql.WORD_COUNT_TOPIC_REPAIR_SQL),
+    "stockouts": (stock_levels.stockout_periods, stock_levels_sql.STOCKOUT_PERIODS_SQL),
     "repeat_removal": (sales.sales_repeat_removal, sales_sql.SALES_REPEAT_REMOVAL_SQL),
     "units_by_shop_day": (sales.units_sold_by_shop_day, sales_sql.UNITS_SOLD_BY_SHOP_DAY_SQL),
     "revenue_week": (sales.revenue_by_product_week, sales_sql.REVENUE_BY_PRODUCT_WEEK_SQL),

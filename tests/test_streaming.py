@@ -52,7 +52,7 @@ def test_ledger_stream_equals_batch_after_restart(spark):
     assert got == want
     rejected = {r.reason for r in spark.read.parquet(paths["rejects"]).collect()}
     assert rejected == {"no_stock_row", "ambiguous_stock_row"}
-    view = {r.id: r.in_stock for r in rs.stock_view(spark, stock, paths["stock_changes"]).collect()}
+    view = {r.id: r.in_stock for r in rs.stock_after(spark, paths["stock"]).collect()}
     last = {}
     for r in want:
         last[(r.shop_id, r.product_id)] = r.stock_after
