@@ -42,6 +42,8 @@ before the broadcast hint is used.
 from __future__ import annotations
 
 import functools
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -216,7 +218,7 @@ def fold_partitions(batches, one_per_seq: bool = True):
         ], schema=_arrow_schema(FOLD_OUTPUT))
 
 
-def chunk_transfer(quantities: list[int], threshold: int):
+def chunk_transfer(quantities: list[int], threshold: int, reach: int | None = None):
     """Summarise one chunk as ``stock entering -> stock leaving``.
 
     Returns ``(total, uppers, exits)``.  With ``x = entering - threshold``:
@@ -226,54 +228,39 @@ def chunk_transfer(quantities: list[int], threshold: int):
 
     The first reset happens at the first sale whose prefix sum exceeds ``x``;
     only sales where the prefix sum reaches a new maximum can be that sale.
-    After a reset the stock is ``2T`` whatever the entering stock was, so every
-    candidate first reset starts a chain at ``2T``; chains that meet the same
-    stock merge for good.  One forward pass advances the (few) distinct live
-    stocks and records where each candidate's chain ends.
+    After a reset the stock is ``2T``, so the next one is at the first later sale
+    whose prefix sum is more than ``T`` higher.  One backward pass finds it for
+    every sale by binary search among the later sales that none before them
+    exceeds.  Entries that no stock up to ``reach`` gets to are left out, so a
+    summary is no longer than ``reach``, however many sales the chunk has.
     """
-    two_t = 2 * threshold
-    live: dict[int, list[int]] = {}
+    prefix = list(accumulate(quantities))
+    total = prefix[-1] if prefix else 0
+    leaving = [0] * len(prefix)
+    highest, exit_of = [], []  # later sales from the farthest to the next: prefix sums, negated, and leaving stocks
+    for at in range(len(prefix) - 1, -1, -1):
+        sold = prefix[at]
+        after = bisect_left(highest, -sold - threshold) - 1
+        leaving[at] = exit_of[after] if after >= 0 else 2 * threshold - (total - sold)
+        while highest and highest[-1] >= -sold:
+            highest.pop()
+            exit_of.pop()
+        highest.append(-sold)
+        exit_of.append(leaving[at])
     uppers: list[int] = []
-    prefix = 0
+    exits: list[int] = []
     best = None
-    for q in quantities:
-        prefix += q
-        if live:
-            moved: dict[int, list[int]] = {}
-            for x, ks in live.items():
-                u = x - q
-                y = two_t if u < threshold else u
-                have = moved.get(y)
-                if have is None:
-                    moved[y] = ks
-                elif len(have) >= len(ks):
-                    have.extend(ks)
-                else:
-                    ks.extend(have)
-                    moved[y] = ks
-            live = moved
-        if best is None or prefix > best:
-            best = prefix
-            k = len(uppers)
-            uppers.append(prefix)
-            have = live.get(two_t)
-            if have is None:
-                live[two_t] = [k]
+    for sold, left in zip(prefix, leaving, strict=True):
+        if best is None or sold > best:
+            if exits and exits[-1] == left:
+                uppers[-1] = sold
             else:
-                have.append(k)
-    exit_of = [0] * len(uppers)
-    for x, ks in live.items():
-        for k in ks:
-            exit_of[k] = x
-    run_uppers: list[int] = []
-    run_exits: list[int] = []
-    for k, up in enumerate(uppers):
-        if run_exits and run_exits[-1] == exit_of[k]:
-            run_uppers[-1] = up
-        else:
-            run_uppers.append(up)
-            run_exits.append(exit_of[k])
-    return prefix, run_uppers, run_exits
+                uppers.append(sold)
+                exits.append(left)
+            best = sold
+            if reach is not None and sold > reach - threshold:
+                break
+    return total, uppers, exits
 
 
 def apply_transfer(entering: int, threshold: int, total: int, uppers, exits) -> int:
@@ -285,17 +272,20 @@ def apply_transfer(entering: int, threshold: int, total: int, uppers, exits) ->
 
 
 def summarize_partitions(batches, one_per_seq: bool = True):
-    """Per sorted (shop, product, chunk) group of a hot key: its transfer summary."""
+    """Per sorted (shop, product, chunk) group of a hot key: its transfer summary.
+
+    ``enter_stock`` holds the most stock that can enter any of the key's chunks.
+    """
     last_key = None
     key = None
     qs: list[int] = []
-    thr = 0
+    thr = reach = 0
     last_seq = None
     out: list[tuple] = []
 
     def flush():
         if key is not None and qs:
-            total, ups, exs = chunk_transfer(qs, thr)
+            total, ups, exs = chunk_transfer(qs, thr, reach)
             out.append((key[0], key[1], key[2], total, ups, exs))
 
     for batch in batches:
@@ -308,12 +298,13 @@ def summarize_partitions(batches, one_per_seq: bool = True):
         seq = _ints(batch, "seq")
         qty = _ints(batch, "quantity")
         th = _ints(batch, "threshold")
+        most = _ints(batch, "enter_stock")
         for i in range(batch.num_rows):
             if starts[i]:
                 flush()
                 key = (shop[i], prod[i], chunk[i])
                 qs = []
-                thr = th[i]
+                thr, reach = th[i], most[i]
                 last_seq = None
             if one_per_seq and seq[i] == last_seq:
                 continue
@@ -448,11 +439,12 @@ def apply_sales(sales: DataFrame, stock: DataFrame, threshold: Column | None = N
     stock_rows = _stock_rows(stock, threshold)
 
     key_stats = sale_rows.groupBy(*_KEYS).agg(
-        F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+        F.sum(F.greatest(-F.col("quantity"), F.lit(0))).alias("returned"))
     hot = (key_stats.where(F.col("n") > chunk_rows)
            .withColumn("chunks", F.ceil(F.col("n") / F.lit(chunk_rows)))
            .withColumn("width", F.ceil((F.col("hi") - F.col("lo") + 1) / F.col("chunks")))
-           .select(*_KEYS, "lo", "width", "chunks"))
+           .select(*_KEYS, "lo", "width", "chunks", "returned"))
     # Size check before any broadcast: number of hot keys and of their chunks,
     # each at most (number of sales) / chunk_rows.
     counted = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("chunks").alias("chunks")).first()
@@ -472,6 +464,8 @@ def apply_sales(sales: DataFrame, stock: DataFrame, threshold: Column | None = N
 
 
 def _fold_with_hot_keys(sale_rows, stock_rows, hot, hot_rows, chunk_count, one_per_seq):
+    returned = hot.select(*_KEYS, "returned")
+    hot = hot.drop("returned")
     hot_b = _maybe_broadcast(hot, hot_rows)
     # Copies of one record can be a large share of a hot key's rows and would
     # all fall into one chunk.  Hot keys' sales are de-duplicated on seq first:
@@ -490,9 +484,11 @@ def _fold_with_hot_keys(sale_rows, stock_rows, hot, hot_rows, chunk_count, one_p
                  .agg(F.count(F.lit(1)).alias("rows"), F.first("in_stock").alias("in_stock"),
                       F.first("threshold").alias("threshold"))
                  .where(F.col("rows") == 1).drop("rows"))
+    # Stock above 2T, or above what it was at first, only comes from returned units.
+    most = F.greatest("in_stock", 2 * F.col("threshold")) + F.col("returned")
     hot_stock_b = _maybe_broadcast(hot_stock, hot_rows)
     hot_sales = (hot_sales_rows.withColumn("chunk", chunk).drop("lo", "width")
-                 .join(hot_stock_b, _KEYS, "inner"))
+                 .join(_maybe_broadcast(hot_stock.join(returned, _KEYS).withColumn("enter_stock", most), hot_rows), _KEYS, "inner"))
     summaries = (_as_fold_input(hot_sales, 1)
                  .repartition("shop_id", "product_id", "chunk")
                  .sortWithinPartitions(*_order())

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -107,6 +108,18 @@ def test_chunk_transfer_matches_simulation(threshold, qs, entering):
     assert apply_transfer(entering, threshold, total, ups, exs) == simulate(entering, threshold, qs)
 
 
+@pytest.mark.parametrize("quantities", [[1] * 50_000, [1, 2, 3, 4, 7] * 10_000, [5, -2] * 25_000])
+def test_a_summary_stays_far_smaller_than_its_chunk(quantities):
+    threshold, reach = 40, 200
+    total, ups, exs = chunk_transfer(quantities, threshold, reach)
+    assert len(ups) == len(exs) <= reach
+    for entering in range(threshold, reach + 1):
+        stock = entering
+        for q in quantities:
+            stock = 2 * threshold if stock - q < threshold else stock - q
+        assert apply_transfer(entering, threshold, total, ups, exs) == stock
+
+
 def test_hot_key_made_of_copies(spark):
     """One record written hundreds of times, plus ordinary sales, with splitting forced."""
     stock = [(1, 1, 1, 100, 30), (2, 2, 2, 50, 10)]
