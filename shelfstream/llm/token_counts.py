@@ -1,8 +1,9 @@
 """Token counts per document without shuffling texts or their pieces.
 
-Two tiers answer each piece: a table of the lengths of the corpus's frequent
-pieces, broadcast to all tasks, and behind it a cache in each task that encodes
-whatever the table lacks.  The table only saves work; every count is exact.
+Two tiers answer each piece: a table of the lengths of frequent pieces, learned
+from a bounded sample and broadcast to all tasks, and behind it a cache in each
+worker that encodes whatever the table lacks.  The table only saves work: every
+count is exact whatever the sample holds.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from shelfstream.sources.tables import table_path
 
 #: Entries of the broadcast table: at most 48 characters and one number each, some 5 MB in all.
 TABLE_ENTRIES = 32_768
-#: A task drops its rarest pieces whenever it holds this many, and reports this many in the end.
-HELD_PIECES, REPORTED_PIECES = 400_000, 8_192
+#: The sample that the table is learned from: parts of the corpus (Spark partitions), and pieces counted in each.
+SAMPLED_PARTS, SAMPLED_PIECES = 12, 500_000
 
 
 def token_length(path: str):
@@ -32,26 +33,30 @@ def token_length(path: str):
     return PieceTokenizer(path, len)
 
 
-def frequent_pieces(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(piece, n) of the pieces that are frequent in some part of the corpus, from all documents.
+def frequent_pieces(docs: DataFrame, text: str = "text") -> list[str]:
+    """The most frequent pieces of a bounded sample of the corpus, most frequent first.
 
-    Each task counts its own pieces and hands on a fixed number of them, so that
-    what is shuffled does not depend on the number of distinct pieces.
+    Each sampled part hands its counts over as one row, and no further parts are
+    read, so the work is the same for any corpus and nothing is shuffled.
     """
     def count(batches):
-        counts = Counter()
+        counts, seen = Counter(), 0
         for batch in batches:
-            for value in batch.column(0).to_pylist():
-                if value:
-                    counts.update(value.split(" ")[1:])
-            if len(counts) > HELD_PIECES:
-                counts = Counter(dict(counts.most_common(HELD_PIECES // 2)))
-        top = [(p, n) for p, n in counts.most_common(REPORTED_PIECES) if len(p) <= MAX_PIECE_CHARS]
+            for value in batch.column(0):
+                if seen >= SAMPLED_PIECES:
+                    break
+                pieces = (value.as_py() or "").split(" ")[1:]
+                counts.update(pieces)
+                seen += len(pieces)
+        top = [(p, n) for p, n in counts.most_common(TABLE_ENTRIES) if len(p) <= MAX_PIECE_CHARS]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
+            [pa.array([[p for p, _ in top]], pa.list_(pa.string())), pa.array([[n for _, n in top]], pa.list_(pa.int64()))],
+            ["pieces", "counts"])
 
-    return (docs.select(F.col(text)).mapInArrow(count, "piece string, n long")
-            .groupBy("piece").agg(F.sum("n").alias("n")))
+    total = Counter()
+    for part in docs.select(F.col(text)).mapInArrow(count, "pieces array<string>, counts array<long>").take(SAMPLED_PARTS):
+        total.update(dict(zip(part.pieces, part.counts, strict=True)))
+    return [piece for piece, _ in total.most_common(TABLE_ENTRIES)]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -66,9 +71,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     spark = docs.sparkSession
     table = {}
     if pieced:
-        top = frequent_pieces(docs, text).orderBy(F.desc("n"), "piece").limit(TABLE_ENTRIES)
         length = token_length(tokenizer)
-        table = {row.piece: length(" " + row.piece) for row in top.toLocalIterator()}
+        table = {piece: length(" " + piece) for piece in frequent_pieces(docs, text)}
     shared = spark.sparkContext.broadcast(table)
 
     def count(batches):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfstream.llm.pieces import PieceTokenizer, TextEncoder
-from shelfstream.llm.token_counts import count_tokens, documents_over_token_limit
+from shelfstream.llm.token_counts import count_tokens, documents_over_token_limit, frequent_pieces
 from shelfstream.llm.token_files import pack_words, read_token_files, unpack_words, write_token_files
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -75,6 +75,18 @@ def test_counts_match_the_library(odd_docs, no_docs, tokenizer_dir):
     assert count_tokens(no_docs, path).count() == 0
 
 
+def test_counts_need_no_shuffle_and_no_sample(odd_docs, no_docs, tokenizer_dir, monkeypatch):
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    assert frequent_pieces(odd_docs)[0] == "word"
+    assert frequent_pieces(no_docs) == []
+    counted = count_tokens(odd_docs, path)
+    expected = sorted(tuple(r) for r in counted.collect())
+    narrow = count_tokens(odd_docs.sparkSession.createDataFrame(odd_docs.collect(), odd_docs.schema), path)
+    assert "Exchange" not in narrow._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr("shelfstream.llm.token_counts.frequent_pieces", lambda *_: ["word", "of a kind never met"])
+    assert sorted(tuple(r) for r in count_tokens(odd_docs, path).collect()) == expected
+
+
 def test_counts_of_a_sentencepiece_model(odd_docs, tokenizer_dir):
     from sentencepiece import SentencePieceProcessor
 
