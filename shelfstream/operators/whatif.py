@@ -7,8 +7,8 @@ below X (for X >= 0), so X = the largest later quantity is always safe unless
 the first sale already oversells; the search therefore only covers
 ``[0, min(cap, largest quantity)]``.  Safety is not monotone in X, so every
 candidate is replayed: the candidates form one numpy vector that is advanced
-sale by sale in the same sorted-partition scan as the stock fold, and the scan
-stops doing arithmetic for a key once every candidate has oversold.
+sale by sale in the same sorted-partition scan as the stock fold.  A candidate
+leaves the vector at the first sale that it oversells.
 """
 
 from __future__ import annotations
@@ -42,29 +42,26 @@ class _Key:
         self.stock_id, self.in_stock, self.threshold = stock_id, in_stock, threshold
         self.x = np.arange(max(0, min(top, SEARCH_CAP)) + 1, dtype=np.int64)
         self.stock = np.full(self.x.shape, in_stock, dtype=np.int64)
-        self.bad = np.zeros(self.x.shape, dtype=bool)
         self.reorders = np.zeros(self.x.shape, dtype=np.int64)
-        self.all_bad = False
 
     def apply(self, q):
         self.sales += 1
-        if self.all_bad:
+        if not len(self.x):
             return
-        self.bad |= q > self.stock
+        enough = self.stock >= q
+        if not enough.all():
+            self.x, self.stock, self.reorders = self.x[enough], self.stock[enough], self.reorders[enough]
         u = self.stock - q
         reset = u < self.x
         self.reorders += reset
         self.stock = np.where(reset, 2 * self.x, u)
-        self.all_bad = bool(self.bad.all())
 
     def result(self):
         if self.n_stock != 1 or self.sales == 0:
             return None
-        safe = np.flatnonzero(~self.bad)
-        if len(safe) == 0:
+        if not len(self.x):
             return (self.stock_id, self.threshold, None, None)
-        i = int(safe[0])
-        return (self.stock_id, self.threshold, int(self.x[i]), int(self.reorders[i]))
+        return (self.stock_id, self.threshold, int(self.x[0]), int(self.reorders[0]))
 
 
 def _search_partitions(batches):

@@ -35,12 +35,12 @@ def delivery_batch_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries received, batches sent, items and units of the 5-minute batcher."""
-    return batching.batch_counters(truck_batches(spark, folder))
+    return batching.batch_counters(batching.batch_sizes(_deliveries(spark, folder)))
 
 
 def shop_batch_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per shop: number and size of its 5-minute batches."""
-    return batching.shop_batch_stats(truck_batches(spark, folder))
+    return batching.shop_batch_stats(batching.batch_sizes(_deliveries(spark, folder)))
 
 
 def batch_dispatch_json(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -50,9 +50,12 @@ def top_products_per_shop(spark: SparkSession, folder: str, k: int = 5) -> DataF
 
 
 def hot_key_report(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
-    """(shop, product) keys carrying at least ``min_share`` of all sales records."""
+    """(shop, product) keys carrying at least ``min_share`` of all sales records.
+
+    The counts per key are written once, for the total and the report.
+    """
     s = one_per_seq(read_sales(spark, folder), "shop_id", "product_id")
-    per = s.groupBy("shop_id", "product_id").agg(F.count(F.lit(1)).alias("sales"))
+    per = reliable_checkpoint(s.groupBy("shop_id", "product_id").agg(F.count(F.lit(1)).alias("sales")))
     total = per.agg(F.sum("sales").alias("n")).first()["n"] or 0
     share = F.col("sales") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return per.withColumn("share", share).where(F.col("share") >= F.lit(min_share))

@@ -10,7 +10,7 @@ from shelfstream.functions.tokenize import explode_tokens, with_tokens
 from shelfstream.operators import wordcount as wc
 from shelfstream.operators.records import one_per_seq
 from shelfstream.operators.upsert import current_counts, merge_slice, uncounted
-from shelfstream.session import scratch_path
+from shelfstream.session import reliable_checkpoint, scratch_path
 from shelfstream.sources.avro_records import WORD_COUNT, export_keyed, import_keyed
 from shelfstream.sources.sinks import log_sample
 from shelfstream.sources.tables import read_table, read_text_lines, spread
@@ -69,9 +69,9 @@ def heavy_hitter_words(spark: SparkSession, folder: str, support: float = 0.001)
 
     Counts come from a hash aggregate with map-side combining, which spills
     instead of growing without bound; the reported counts are exact, so they
-    are within any error bound.
+    are within any error bound.  They are written once, for the total and the report.
     """
-    counts = line_word_counts(spark, folder)
+    counts = reliable_checkpoint(line_word_counts(spark, folder))
     total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
     return (counts.where(F.col("count") >= F.lit(support * total))
             .select("word", F.col("count").alias("estimate")))

@@ -38,7 +38,23 @@ def test_outputs_reconcile(spark, data_root):
     # Every delivery lands in exactly one batch, in seq order.
     items = batches.select(F.explode("items").alias("i")).count()
     assert items == deliveries.count()
-    assert spark.read.parquet(paths["dispatched"]).count() == batches.count()
+
+
+def test_dispatch_gets_each_batch_once(spark, data_root):
+    folder, sent = os.path.join(data_root, "sf0.001"), []
+    paths = sales_to_truck.run(spark, read_sales(spark, folder), read_stock(spark, folder), scratch_path(spark, "sent-test"),
+                               dispatch=lambda batches, increment: sent.append((increment, batches.count())))
+    assert sent == [(0, spark.read.parquet(paths["batches"]).count())]
+
+
+def test_a_run_without_applied_sales_has_all_outputs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    sales, stock = read_sales(spark, folder), read_stock(spark, folder)
+    for some, known, rejected in ((sales.limit(0), stock, 0), (sales.where("seq < 50"), stock.limit(0), None)):
+        paths = sales_to_truck.run(spark, some, known, scratch_path(spark, "empty-test"))
+        counts = {name: spark.read.parquet(path).count() for name, path in paths.items() if name != "fold"}
+        rejected = some.select("seq").distinct().count() if rejected is None else rejected
+        assert counts == {"rejects": rejected, "ledger": 0, "stock_snapshot": known.count(), "deliveries": 0, "batches": 0}
 
 
 def test_strict_run_names_duplicate_keys(spark, data_root):
