@@ -4,12 +4,14 @@ Documents are cut into pieces no longer than a sequence, dealt to partitions and
 packed there by best-fit decreasing.  Dual-feasible functions give a lower bound
 on the number of sequences that any packing of a partition needs.  A partition
 that meets its bound is settled, as no packing of it is better.  Partitions with
-a gap exchange their documents, in half as many partitions, and pack again.
+a gap exchange their documents and pack again, as long as that saves sequences.
 """
 
 from __future__ import annotations
 
 import zlib
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,8 @@ from shelfstream.llm.pieces import ids_encoder, tokenizer_path
 from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import table_path
 
-#: Pieces that one task packs in the first round (twice as many in each later one), and the number of rounds.
-PARTITION_PIECES, ROUNDS = 200_000, 3
+#: Pieces that one task packs.
+PARTITION_PIECES = 200_000
 PLACED = "doc_id {0}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, settled boolean"
 
 
@@ -111,7 +113,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets, np.array(free, np.int64)
 
 
-def pack(pieces: DataFrame, capacity: int, rounds: int = ROUNDS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every piece a sequence_id and its offset in that sequence.
 
     ``pieces`` are rows as from :func:`cut_documents` (without ids), lengths from
@@ -119,35 +121,42 @@ def pack(pieces: DataFrame, capacity: int, rounds: int = ROUNDS) -> DataFrame:
     rows are packed like any other.  An empty table gives an empty result.
     """
     kind = pieces.schema["doc_id"].dataType.simpleString()
-    schema = PLACED.format(kind)
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
-    def packer(number: int, last: bool):
+    def packed(some: DataFrame, number: int) -> DataFrame:
+        """``some`` pieces dealt anew to partitions and packed there; ``settled`` where a partition meets its bound."""
         def run(batches):
             table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
             if table is None or not table.num_rows:
                 return
             lengths = table.column("length").to_numpy()
             bins, offsets, free = best_fit(lengths, capacity)
-            settled = last or len(free) == fewest_bins(lengths, capacity)
-            first = number << 56 | TaskContext.get().partitionId() << 32
+            first = number << 48 | TaskContext.get().partitionId() << 24
             table = (table.append_column("sequence_id", pa.array(first + bins)).append_column("offset", pa.array(offsets))
-                     .append_column("settled", pa.array(np.full(len(bins), settled))))
+                     .append_column("settled", pa.array(np.full(len(bins), len(free) == fewest_bins(lengths, capacity)))))
             yield from table.to_batches()
 
-        return run
+        partitions = max(1, -(-some.count() // PARTITION_PIECES))
+        dealt = some.select(columns).repartition(partitions, F.xxhash64("doc_id", "piece", F.lit(number)))
+        return reliable_checkpoint(dealt.mapInArrow(run, PLACED.format(kind)))
 
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    left, done = pieces.select(columns), None
-    for number in range(rounds):
-        n = left.count()
-        if not n and done is not None:
+    def open_sequences(placed: DataFrame):
+        """How many sequences a packing has, and how many partitions with a gap."""
+        return placed.agg(F.count_if(F.col("offset") == 0).alias("sequences"), F.countDistinct(
+            F.when(~F.col("settled"), F.shiftright("sequence_id", 24))).alias("partitions")).first()
+
+    latest, done = packed(pieces, 0), []
+    for number in count(1):
+        gaps = latest.filter("not settled")
+        before = open_sequences(gaps)
+        if before.partitions < 2:  # nobody to exchange with
+            break
+        again = packed(gaps, number)
+        if open_sequences(again).sequences >= before.sequences:
             break
-        dealt = left.repartition(max(1, -(-n // (PARTITION_PIECES << number))), F.xxhash64("doc_id", "piece", F.lit(number)))
-        placed = reliable_checkpoint(dealt.mapInArrow(packer(number, number == rounds - 1), schema))
-        settled = placed.filter("settled").drop("settled")
-        done = settled if done is None else done.unionAll(settled)
-        left = placed.filter("not settled").select(columns)
-    return done
+        done.append(latest.filter("settled"))
+        latest = again
+    return reduce(DataFrame.unionAll, [*done, latest]).drop("settled")
 
 
 def fill_sequences(pieces: DataFrame, packed: DataFrame) -> DataFrame:

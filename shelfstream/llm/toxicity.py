@@ -22,8 +22,8 @@ from shelfstream.llm.workers import releasing
 from shelfstream.session import reliable_checkpoint
 from shelfstream.sources.tables import table_path
 
-#: Labelled documents to learn from, and words to weigh at most.
-SAMPLE, FEATURES = 20_000, 2_000
+#: Labelled documents to learn from.  They also bound the words that are weighed.
+SAMPLE = 20_000
 #: Chi-square with one degree of freedom that a word's link with toxic texts must reach; chance gives one in 10^6.
 MIN_CHI2 = 24.0
 
@@ -112,7 +112,7 @@ def learn_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
     lean = F.col("a") * total - F.col("df") * n[1]
     chi2 = lean.cast("double")**2 * total / (F.col("df").cast("double") * (total - F.col("df") + 0.5) * n[0] * n[1])
     words = (by_word.select("word", (lean > 0).alias("marks"), chi2.alias("chi2")).filter(F.col("chi2") >= MIN_CHI2)
-             .orderBy(F.desc("chi2"), "word").limit(FEATURES).collect())
+             .orderBy(F.desc("chi2"), "word").collect())
     number = {bytes(r.word): i for i, r in enumerate(words)}
     marks = np.array([r.marks for r in words], bool)
 
@@ -121,7 +121,7 @@ def learn_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
             found = [[number[w] for w in row if w in number] for row in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["toxic", "words"])
 
-    rows = read.mapInArrow(known_words, "toxic int, words array<int>").collect()  # `sample` rows of FEATURES numbers at most
+    rows = read.mapInArrow(known_words, "toxic int, words array<int>").collect()  # `sample` rows
     features = [np.array(r.words, np.int64) for r in rows]
     labelled = np.array([r.toxic for r in rows])
     marked = np.array([marks[f].sum() for f in features])
@@ -139,7 +139,7 @@ def grade(docs: DataFrame, model: SeverityModel | None, text: str = "text") -> D
     document = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"))
     if model is None:
         return document.select("document", F.lit(0.0).alias("severity"), F.lit(False).alias("toxic"))
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # FEATURES words at most
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # words of the sample that passed the test
 
     def judge(batches):
         free_encoders()

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from shelfstream.llm import packing
 from shelfstream.llm.packing import best_fit, cut_documents, fewest_bins, fill_sequences, pack, pack_documents
 
 
@@ -73,13 +74,29 @@ def test_documents_fill_sequences_without_gaps(odd_docs, no_docs, tokenizer_dir)
     assert pack_documents(no_docs, path).count() == 0
 
 
-def test_partitions_with_gaps_exchange_documents(spark, monkeypatch):
-    from shelfstream.llm import packing
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+
 
+def test_partitions_with_gaps_exchange_documents(spark, monkeypatch):
     monkeypatch.setattr(packing, "PARTITION_PIECES", 750)
     sizes = np.random.default_rng(5).integers(1, 90, 3000)
-    pieces = spark.createDataFrame([(i, 0, 0, int(n), 0) for i, n in enumerate(sizes)],
-                                   "doc_id long, piece int, start long, length long, ids_crc32 long")
+    pieces = spark.createDataFrame([(i, 0, 0, int(n), 0) for i, n in enumerate(sizes)], PIECES)
     rows = pack(pieces, 100).collect()
     assert len(rows) == 3000
     assert check_layout(rows, 100) <= fewest_bins(sizes, 100) * 1.02
+
+
+def test_exchanges_only_ever_save_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PARTITION_PIECES", 12)
+    rounds = set()
+    for seed in range(3):
+        sizes = np.random.default_rng(seed).integers(20, 60, 150)
+        pieces = spark.createDataFrame([(i, 0, 0, int(n), 0) for i, n in enumerate(sizes)], PIECES)
+        rows = pack(pieces, 100).collect()
+        assert sorted((r.doc_id, r.length) for r in rows) == list(enumerate(sizes.tolist()))
+        packed = check_layout(rows, 100)
+        with monkeypatch.context() as alone:
+            alone.setattr(packing, "fewest_bins", lambda lengths, capacity: len(best_fit(lengths, capacity)[2]))
+            assert packed <= check_layout(pack(pieces, 100).collect(), 100)
+        rounds |= {r.sequence_id >> 48 for r in rows}
+    assert len(rounds) > 1
