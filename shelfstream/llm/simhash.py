@@ -6,14 +6,14 @@ middle: flipping one bit of the first and two of the second gives one common
 variant.  So each fingerprint emits all its variants within half the distance,
 the variants are shuffled, and whatever meets there is checked and linked.
 
-To keep the number of variants low, halves of fingerprints meet first: of any
-three bits at most one lies in one of the two halves, so that fingerprints
-without a partner whose half is equal but for one bit are left out of the rest.
+To keep the number of variants low, equal bytes of fingerprints meet first:
+three bits lie in at most three of the eight bytes, so that fingerprints that
+share no five bytes with another one are left out of the rest.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -87,11 +87,16 @@ def fingerprints(docs: DataFrame, words: int, doc_id: str = "doc_id", text: str
     return docs.select(F.col(doc_id), F.col(text)).mapInArrow(releasing(compute), f"doc_id {kind}, bits long")
 
 
-def flips(width: int, most: int, within: int) -> np.ndarray:
-    """Masks of up to ``most`` of ``width`` bits; those of two bits stay within blocks of ``within`` bits."""
-    single = [1 << i for i in range(width)]
-    double = [1 << i | 1 << j for i in range(width) for j in range(i) if i // within == j // within]
-    return np.array([0, *single, *(double if most == 2 else [])], np.uint64)
+def flips() -> np.ndarray:
+    """Masks of up to two bits, both in one half of a fingerprint: of three differing bits, two always are."""
+    single = [1 << i for i in range(64)]
+    double = [1 << i | 1 << j for i in range(64) for j in range(i) if i // 32 == j // 32]
+    return np.array([0, *single, *double], np.uint64)
+
+
+def equal_bytes() -> np.ndarray:
+    """Masks of any five of a fingerprint's eight bytes: up to three differing bits leave five bytes equal."""
+    return np.array([sum(0xFF << 8 * i for i in five) for five in combinations(range(8), 8 - MAX_BITS)], np.uint64)
 
 
 def _emit(batches, masks: np.ndarray, keys_of):
@@ -106,13 +111,13 @@ def _emit(batches, masks: np.ndarray, keys_of):
                      pa.array(np.repeat(some, keys.shape[1]).view(np.int64))], ["key", "near", "bits"])
 
 
-def _half_keys(some, masks):
-    for half in (0, 1):
-        own = (some >> np.uint64(32 * half)) & np.uint64(0xFFFFFFFF) | np.uint64(half << 32)
-        yield own[:, None] ^ masks, masks == 0
+def _byte_keys(some, masks):
+    # An odd factor keeps the keys of different masks apart; where they do meet, there is one more candidate.
+    apart = np.arange(len(masks), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    yield (some[:, None] & masks) ^ apart, np.ones(len(masks), bool)
 
 
-def _whole_keys(some, masks):
+def _ball_keys(some, masks):
     yield some[:, None] ^ masks, np.bitwise_count(masks) <= 1
 
 
@@ -155,11 +160,11 @@ def link_fingerprints(distinct: DataFrame) -> DataFrame:
     fingerprints lie within two bits of a variant, which bounds what meets there.
     """
     row = "key long, near boolean, bits long"
-    halves, ball = flips(32, 1, 32), flips(64, 2, 32)
+    parts, ball = equal_bytes(), flips()
     candidates = reliable_checkpoint(
-        distinct.mapInArrow(releasing(lambda b: _emit(b, halves, _half_keys)), row)
+        distinct.mapInArrow(releasing(lambda b: _emit(b, parts, _byte_keys)), row)
         .repartition("key").mapInArrow(releasing(_with_partner), "bits long").distinct())
-    return (candidates.mapInArrow(releasing(lambda b: _emit(b, ball, _whole_keys)), row)
+    return (candidates.mapInArrow(releasing(lambda b: _emit(b, ball, _ball_keys)), row)
             .repartition("key").mapInArrow(releasing(_links), "node long, root long"))
 
 
