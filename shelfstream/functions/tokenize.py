@@ -79,3 +79,18 @@ def explode_tokens(df, tokens_col: str = "tokens", *keep: str, with_pos: bool =
     else:
         out = df.select(*keep, F.explode_outer(tokens_col).alias("word"))
     return out.where(F.col("word").isNotNull())
+
+
+def explode_counts(df, tokens_col: str = "tokens", *keep: str):
+    """One row per distinct token of ``tokens_col`` (``word``) with its occurrences ``n`` there, plus ``keep`` columns.
+
+    The tokens of a row are sorted and counted where they are, so nothing is
+    shuffled for it.
+    """
+    first = F.transform("_sorted", lambda word, at: F.when((at == 0) | (word != F.get("_sorted", at - 1)), at))
+    found = F.transform("_first", lambda at, k: F.struct(
+        F.get("_sorted", at).alias("word"), (F.coalesce(F.get("_first", k + 1), F.size("_sorted")) - at).cast("long").alias("n")))
+    out = (df.select(*keep, F.sort_array(tokens_col).alias("_sorted"))
+           .withColumn("_first", F.filter(first, lambda at: at.isNotNull()))
+           .select(*keep, F.explode_outer(found).alias("_found")))
+    return out.select(*keep, "_found.word", "_found.n").where(F.col("word").isNotNull())

@@ -37,12 +37,14 @@ def bucket_width(df: DataFrame, order_col: str, target_rows: int = DEFAULT_BUCKE
 
 
 def prefix_aggregate(df: DataFrame, by: list[str], order_col: str, value_col: str, out_col: str,
-                     how: str = "sum", inclusive: bool = True, width: int | None = None) -> DataFrame:
+                     how: str = "sum", inclusive: bool = True, width: int | None = None,
+                     merge_ties: bool = False) -> DataFrame:
     """Add ``out_col``: the running ``how`` ('sum' or 'max') of ``value_col`` per ``by`` in ``order_col`` order.
 
     With ``inclusive`` the current row counts; otherwise only rows strictly
     before it (null when there are none).  ``order_col`` must be unique within
-    each ``by`` group.
+    each ``by`` group, unless ``merge_ties`` is set: then rows of a group that
+    share it become one row, which has the value after all of them.
     """
     if width is None:
         width = bucket_width(df, order_col)
@@ -61,4 +63,8 @@ def prefix_aggregate(df: DataFrame, by: list[str], order_col: str, value_col: st
             value = F.when(F.col("_offset").isNull() & within.isNull(), F.lit(None)).otherwise(value)
     else:
         value = F.greatest(F.col("_offset"), within)
-    return joined.withColumn(out_col, value).drop("_bucket", "_offset")
+    if not merge_ties:
+        return joined.withColumn(out_col, value).drop("_bucket", "_offset")
+    following = F.lead(order_col).over(Window.partitionBy(*by, "_bucket").orderBy(order_col))
+    return (joined.withColumns({out_col: value, "_next": following})
+            .where(F.col("_next").isNull() | (F.col("_next") != F.col(order_col))).drop("_bucket", "_offset", "_next"))

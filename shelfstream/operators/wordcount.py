@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstream.functions.tokenize import explode_tokens, with_tokens
-from shelfstream.session import reliable_checkpoint
+from shelfstream.functions.tokenize import explode_counts, explode_tokens, with_tokens
 from shelfstream.operators.records import one_per_seq
-from shelfstream.operators.scans import prefix_aggregate
+from shelfstream.operators.scans import bucket_width, prefix_aggregate
+
+#: Lines to a range of the running totals; a word has at most one row for each.
+LINES_PER_RANGE = 25_000
 
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -46,15 +48,17 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-def changelog(per_line_counts: DataFrame, order_col: str = "seq") -> DataFrame:
-    """Running total per word after each line: rows (order_col, word, count).
+def changelog(lines: DataFrame, text: str, order_col: str = "seq") -> DataFrame:
+    """Running total per word after each line of ``text``: rows (order_col, word, count).
 
-    ``per_line_counts`` holds one row per (line, word) with that line's
-    occurrences in ``n``.  The running total is computed by seq buckets, so a
-    very frequent word is never scanned by one task.  The per-line counts feed
-    three scans (bucket sizing, bucket totals, running totals), so they are
-    written once to the checkpoint folder, which also cuts their lineage.
+    Lines that share ``order_col`` count in full and give one row per word; null
+    texts are skipped.  The running total is computed by ranges of about
+    LINES_PER_RANGE lines, so a very frequent word is never scanned by one task.
+    Words are counted within their line, and each (line, word) is shuffled once:
+    what the ranges add up to is taken from the lines again, as one small row for
+    each word of a range.
     """
-    per_line_counts = reliable_checkpoint(per_line_counts)
-    scanned = prefix_aggregate(per_line_counts, ["word"], order_col, "n", "count", how="sum")
+    width = bucket_width(lines, order_col, LINES_PER_RANGE)
+    per_line = explode_counts(with_tokens(lines.where(F.col(text).isNotNull()), text), "tokens", order_col)
+    scanned = prefix_aggregate(per_line, ["word"], order_col, "n", "count", width=width, merge_ties=True)
     return scanned.select(order_col, "word", F.col("count").cast("long").alias("count"))

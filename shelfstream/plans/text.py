@@ -34,9 +34,7 @@ def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """After each line, the new running total of every word the line contains."""
-    per_line = wc.line_tokens(read_text_lines(spark, folder)).groupBy("seq", "word").agg(
-        F.count(F.lit(1)).alias("n"))
-    return wc.changelog(per_line, "seq")
+    return wc.changelog(wc.distinct_lines(read_text_lines(spark, folder)), "value")
 
 
 def word_count_topk(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -115,10 +113,7 @@ def documents_word_count(spark: SparkSession, folder: str, table: str = "documen
 
 def documents_word_count_changelog(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """Running word totals over documents in doc_id order, one row per (doc_id, word)."""
-    docs = spread(read_table(spark, folder, table, "doc_id long, text string"))
-    per_doc = (explode_tokens(with_tokens(docs.where(F.col("text").isNotNull()), "text"), "tokens", "doc_id")
-               .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n")))
-    return wc.changelog(per_doc, "doc_id").select("doc_id", "word", "count")
+    return wc.changelog(spread(read_table(spark, folder, table, "doc_id long, text string")), "text", "doc_id")
 
 
 def seq_slices(lines: DataFrame, slices: int) -> list[tuple[int, int]]:
